@@ -57,9 +57,14 @@ def grouped_number(c: str | Column, digits: int) -> Column:
 
 
 def ratio_percent(part: str | Column, whole: str | Column, digits: int) -> Column:
-    """``part / whole * 100`` rounded half away from zero, multiplying before dividing."""
-    scaled = col(part).cast("decimal(38,10)") * F.lit(100)
-    return F.round(F.try_divide(scaled, col(whole).cast("decimal(38,10)")), digits)
+    """``part / whole * 100`` rounded half away from zero, for money amounts.
+
+    Operands are narrowed to ``decimal(20,2)`` and multiplied by ``decimal(3,0)`` before
+    dividing, so the quotient keeps 14 decimals; wider operands would leave Spark only 6
+    and round twice.
+    """
+    scaled = col(part).cast("decimal(20,2)") * F.lit(100).cast("decimal(3,0)")
+    return F.round(scaled / col(whole).cast("decimal(20,2)"), digits)
 
 
 def quarter_start(c: str | Column) -> Column:
