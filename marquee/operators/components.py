@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import shared_folder
+
 
 def connected_components(links: DataFrame, id_col: str, key_col: str, nodes: DataFrame,
                          max_rounds: int = 100) -> DataFrame:
@@ -22,6 +24,7 @@ def connected_components(links: DataFrame, id_col: str, key_col: str, nodes: Dat
     ``links`` holds (id, key) pairs with non-NULL keys; ``nodes`` holds every id, so
     records without links form groups of one.
     """
+    shared_folder(links.sparkSession)
     edges = links.select(id_col, key_col).where(F.col(key_col).isNotNull()).distinct().checkpoint()
     labels = nodes.select(id_col).distinct().withColumn("label", F.col(id_col)).checkpoint()
     for _ in range(max_rounds):

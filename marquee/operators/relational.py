@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import col
+from marquee.session import shared_folder
 
 
 def _cols(cs: Sequence[str | Column] | str | Column) -> list[Column]:
@@ -66,6 +67,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_num"
     same partitions, and each partition's local position is offset by the row counts of
     the partitions before it (a table with one row per partition).
     """
+    shared_folder(df.sparkSession)
     ordered = (df.orderBy(*order_by)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id())

@@ -70,10 +70,15 @@ def _as_sale(df: DataFrame) -> DataFrame:
                      F.col("derived_total").alias("total_amount"), F.col("method_name").alias("payment_method"))
 
 
+def first_arrivals(fuel_sales: DataFrame) -> DataFrame:
+    """One row per sale: its first arrival (least ``received_at``)."""
+    return latest_per_key(fuel_sales, ["sale_id"], ["received_at"], earliest=True)
+
+
 def clean_fuel_sales(fuel_sales: DataFrame, stations: DataFrame, staff: DataFrame,
                      fuel_prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid sales, rejected sales) with one candidate per sale: its first arrival."""
-    first = latest_per_key(fuel_sales, ["sale_id"], ["received_at"], earliest=True)
+    first = first_arrivals(fuel_sales)
     annotated = annotate_sales(first, stations, staff, fuel_prices)
     valid = _as_sale(annotated.where(F.size("failed") == 0))
     rejected = annotated.where(F.size("failed") > 0).select(*fuel_sales.columns, "failed")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.functions.expressions import normalised, ratio_percent
 from marquee.operators.relational import (as_of_lookup, latest_per_key, rank_within, running_balance,
                                           validity_intervals)
-from marquee.plans.fuel_loads import _FUEL_CLEAN_SQL, valid_fuel_sales
+from marquee.plans.fuel_loads import _FUEL_CLEAN_SQL, first_arrivals, valid_fuel_sales
 from marquee.sources.tables import Tables
 
 
@@ -133,7 +133,7 @@ FROM k
 def price_in_force_check(fuel_sales: DataFrame, fuel_prices: DataFrame) -> DataFrame:
     """Each sale with the price in force at its station and fuel at sale time, and whether
     the charged price differs from it."""
-    sales = (fuel_sales.dropDuplicates(["sale_id"])
+    sales = (first_arrivals(fuel_sales)
              .select("sale_id", "station_id", "fuel_type", "sale_timestamp", "price_per_litre")
              .withColumn("_fk", normalised("fuel_type")))
     iv = (fuel_price_intervals(fuel_prices.withColumn("fuel_type", normalised("fuel_type")))
@@ -284,7 +284,7 @@ FROM valid WHERE loyalty_card IS NOT NULL GROUP BY 1
 def employee_station_check(fuel_sales: DataFrame, staff: DataFrame) -> DataFrame:
     """Sales rung up by no one, an unknown or inactive person, or someone not assigned to
     the selling station (first applicable problem)."""
-    sales = fuel_sales.dropDuplicates(["sale_id"]).select("sale_id", "station_id", "employee_id")
+    sales = first_arrivals(fuel_sales).select("sale_id", "station_id", "employee_id")
     people = staff.select(F.col("staff_id").alias("_sid"), F.col("is_active").alias("_active"),
                           F.col("station_id").alias("_station"))
     j = sales.join(people, F.col("employee_id") == F.col("_sid"), "left")
@@ -302,7 +302,8 @@ def employee_station_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 EMPLOYEE_STATION_CHECK_SQL = """
-WITH s AS (SELECT DISTINCT sale_id, station_id, employee_id FROM fuel_sales),
+WITH s AS (SELECT sale_id, station_id, employee_id FROM fuel_sales
+           QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY received_at) = 1),
 j AS (SELECT s.*, CASE WHEN s.employee_id IS NULL THEN 'no_employee'
                        WHEN st.staff_id IS NULL THEN 'unknown_employee'
                        WHEN NOT st.is_active THEN 'inactive'

@@ -673,3 +673,45 @@ def store_monthly_reach(rentals: DataFrame, inventory: DataFrame, rsd: float = 0
 def store_monthly_reach_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return store_monthly_reach(t.rentals, t.inventory)
+
+
+# ---------------------------------------------------------------- payment_rental_reconcile
+def payment_rental_reconcile(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Findings between rentals (current state) and payments (once each): rentals never
+    paid, payments naming an unknown rental, and payments by someone other than the renter.
+
+    One full outer join on rental_id covers all three; payments without a rental id are
+    outside the reconciliation.
+    """
+    r = current_rentals(rentals).select("rental_id", F.col("customer_id").alias("renter"))
+    p = (unique_payments(payments).where(F.col("rental_id").isNotNull())
+         .select("payment_id", F.col("rental_id").alias("p_rental"), F.col("customer_id").alias("payer")))
+    j = r.join(p, r["rental_id"] == p["p_rental"], "full_outer")
+    unpaid = j.where(F.col("payment_id").isNull()).select(
+        F.lit("unpaid").alias("kind"), "rental_id", F.lit(None).cast("bigint").alias("payment_id"),
+        F.col("renter").alias("customer_id"))
+    unknown = j.where(F.col("rental_id").isNull()).select(
+        F.lit("unknown_rental").alias("kind"), F.col("p_rental").alias("rental_id"), "payment_id",
+        F.col("payer").alias("customer_id"))
+    other = j.where(F.col("rental_id").isNotNull() & F.col("payment_id").isNotNull()
+                    & (F.col("payer") != F.col("renter"))).select(
+        F.lit("other_payer").alias("kind"), "rental_id", "payment_id", F.col("payer").alias("customer_id"))
+    return unpaid.unionByName(unknown).unionByName(other)
+
+
+def payment_rental_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return payment_rental_reconcile(t.rentals, t.payments)
+
+
+PAYMENT_RENTAL_RECONCILE_SQL = """
+WITH r AS (SELECT rental_id, arg_max(customer_id, last_update) AS renter FROM rentals GROUP BY rental_id),
+p AS (SELECT DISTINCT payment_id, rental_id, customer_id FROM payments WHERE rental_id IS NOT NULL)
+SELECT 'unpaid' AS kind, r.rental_id, NULL::BIGINT AS payment_id, r.renter AS customer_id FROM r
+WHERE r.rental_id NOT IN (SELECT rental_id FROM p)
+UNION ALL
+SELECT 'unknown_rental', p.rental_id, p.payment_id, p.customer_id FROM p WHERE p.rental_id NOT IN (SELECT rental_id FROM r)
+UNION ALL
+SELECT 'other_payer', p.rental_id, p.payment_id, p.customer_id FROM p JOIN r ON r.rental_id = p.rental_id
+WHERE p.customer_id <> r.renter
+"""

@@ -47,7 +47,8 @@ def apply_settings(spark: SparkSession) -> None:
     for key, value in SESSION_SETTINGS.items():
         try:
             spark.conf.set(key, value)
-        except Exception:  # static settings cannot change on a running session
+        except Exception:
+            # a setting fixed when the session started keeps its value
             pass
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marquee.session import apply_settings
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
@@ -89,6 +91,7 @@ class Tables:
     """Lazy accessor: ``Tables(spark, root).rentals`` reads ``rentals`` on first use."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_settings(spark)
         self.spark, self.root, self._cache = spark, root, {}
 
     def __getattr__(self, name: str) -> DataFrame:

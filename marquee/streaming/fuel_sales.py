@@ -1,27 +1,32 @@
 """Continuous fuel-sales load and hourly station totals.
 
-The point-of-sale feed lands as Parquet files in arrival (``received_at``) order. One
-streaming query:
-
-1. drops resends with ``dropDuplicatesWithinWatermark`` on ``sale_id``, watermarked on
-   ``received_at`` (resends arrive within days, so the state stays bounded);
-2. applies the batch load's rules, canonical names and recomputed total through
-   stream-static joins with the station, staff and fuel-name tables;
-3. in ``foreachBatch`` appends valid sales, quarantined sales (with their rules) and the
-   batch's per-station, per-hour partial totals, each into a ``batch_id`` folder.
+The point-of-sale feed lands as Parquet files in arrival (``received_at``) order and is
+read with a file stream; each micro-batch, in ``foreachBatch``:
+
+1. keeps each sale's first arrival within the batch (``min_by`` on ``received_at``), and
+   drops sales already seen in earlier batches. Seen sale ids are logged by received day,
+   so the lookup scans only the days a resend can still arrive in (the resend window),
+   as a semi join against the batch's own ids;
+2. applies the batch load's rules, canonical names and recomputed total (joins with the
+   small station, staff and fuel-name tables);
+3. appends valid sales, quarantined sales (with their rules) and the batch's per-station,
+   per-hour partial totals, each into its own ``batch_id`` folder.
 
 Hourly totals are the sum of those partial totals, so a sale arriving days late still
-lands in its own hour, and no watermark on sale time ever drops it. Progress is kept in
-the checkpoint; a restarted query resumes where it stopped.
+lands in its own hour, and nothing is dropped for lateness. A replayed batch overwrites
+its own folders and ignores its own seen ids, so restarts neither lose nor double sales;
+progress through the landing folder is kept in the checkpoint.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.plans.fuel_loads import _as_sale, annotate_sales
+from marquee.plans.fuel_loads import _as_sale, annotate_sales, first_arrivals
 from marquee.sources.tables import SCHEMAS
 from marquee.streaming.sinks import read_batches, run_available, write_batch
 
@@ -33,6 +38,10 @@ SALE_SCHEMA = T.StructType([
     T.StructField("total_amount", T.DecimalType(10, 2)), T.StructField("payment_method", T.StringType()),
 ])
 REJECT_SCHEMA = T.StructType(SCHEMAS["fuel_sales"].fields + [T.StructField("failed", T.ArrayType(T.StringType()))])
+SEEN_SCHEMA = T.StructType([
+    T.StructField("sale_id", T.LongType()), T.StructField("received_day", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])
 HOURLY_SCHEMA = T.StructType([
     T.StructField("station_id", T.IntegerType()), T.StructField("hour", T.TimestampType()),
     T.StructField("sale_count", T.LongType()), T.StructField("litres", T.DecimalType(18, 3)),
@@ -49,24 +58,37 @@ def hourly_partials(sales: DataFrame) -> DataFrame:
 
 def run_fuel_sales_stream(spark: SparkSession, landing: str, stations: DataFrame, staff: DataFrame,
                           fuel_prices: DataFrame, out: str, checkpoint: str,
-                          resend_window: str = "14 days", max_files_per_trigger: int | None = None) -> None:
+                          resend_window_days: int = 14, max_files_per_trigger: int | None = None) -> None:
     """Process every feed file now in ``landing`` and stop (rerun to continue)."""
     reader = spark.readStream.schema(SCHEMAS["fuel_sales"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = reader.parquet(landing)
-    firsts = feed.withWatermark("received_at", resend_window).dropDuplicatesWithinWatermark(["sale_id"])
-    annotated = annotate_sales(firsts, stations, staff, fuel_prices)
+    seen_path = f"{out}/seen"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        valid = _as_sale(batch.where(F.size("failed") == 0))
+        firsts = first_arrivals(batch).persist()
+        oldest = firsts.select(F.min("received_at")).first()[0]
+        if oldest is None:
+            firsts.unpersist()
+            return
+        horizon = (oldest - dt.timedelta(days=resend_window_days)).date()
+        seen = (read_batches(spark, seen_path, SEEN_SCHEMA)
+                .where((F.col("received_day") >= F.lit(horizon)) & (F.col("batch_id") < batch_id)))
+        repeats = seen.join(F.broadcast(firsts.select("sale_id")), "sale_id", "left_semi").select("sale_id")
+        new = firsts.join(repeats, "sale_id", "left_anti")
+        annotated = annotate_sales(new, stations, staff, fuel_prices).persist()
+        valid = _as_sale(annotated.where(F.size("failed") == 0))
         write_batch(valid, f"{out}/sales", batch_id)
-        write_batch(batch.where(F.size("failed") > 0).select(*REJECT_SCHEMA.names), f"{out}/rejected", batch_id)
+        write_batch(annotated.where(F.size("failed") > 0).select(*REJECT_SCHEMA.names), f"{out}/rejected", batch_id)
         write_batch(hourly_partials(valid), f"{out}/hourly_partials", batch_id)
-        batch.unpersist()
+        (new.select("sale_id", F.to_date("received_at").alias("received_day"), F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("received_day", "batch_id").parquet(seen_path))
+        annotated.unpersist()
+        firsts.unpersist()
 
-    run_available(annotated.writeStream.foreachBatch(sink), checkpoint)
+    run_available(feed.writeStream.foreachBatch(sink), checkpoint)
 
 
 def streamed_sales(spark: SparkSession, out: str) -> DataFrame:
