@@ -4,9 +4,9 @@ The point-of-sale feed lands as Parquet files in arrival (``received_at``) order
 read with a file stream; each micro-batch, in ``foreachBatch``:
 
 1. keeps each sale's first arrival within the batch (``min_by`` on ``received_at``), and
-   drops sales already seen in earlier batches. Seen sale ids are logged by received day,
-   so the lookup scans only the days a resend can still arrive in (the resend window),
-   as a semi join against the batch's own ids;
+   drops sales already seen in earlier batches. Seen sale ids are logged per batch with
+   their received day; the lookup reads only ids from the resend window (older files are
+   skipped by their Parquet statistics) as a semi join against the batch's own ids;
 2. applies the batch load's rules, canonical names and recomputed total (joins with the
    small station, staff and fuel-name tables);
 3. appends valid sales, quarantined sales (with their rules) and the batch's per-station,
@@ -82,9 +82,7 @@ def run_fuel_sales_stream(spark: SparkSession, landing: str, stations: DataFrame
         write_batch(valid, f"{out}/sales", batch_id)
         write_batch(annotated.where(F.size("failed") > 0).select(*REJECT_SCHEMA.names), f"{out}/rejected", batch_id)
         write_batch(hourly_partials(valid), f"{out}/hourly_partials", batch_id)
-        (new.select("sale_id", F.to_date("received_at").alias("received_day"), F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("received_day", "batch_id").parquet(seen_path))
+        write_batch(new.select("sale_id", F.to_date("received_at").alias("received_day")), seen_path, batch_id)
         annotated.unpersist()
         firsts.unpersist()
 
