@@ -97,15 +97,17 @@ def validity_intervals(history: DataFrame, keys: Sequence[str], time_col: str, t
 
 def as_of_lookup(facts: DataFrame, intervals: DataFrame, fact_keys: Sequence[str],
                  interval_keys: Sequence[str], fact_time: str, start: str = "valid_from",
-                 end: str = "valid_to", bucket: str = "month") -> DataFrame:
+                 end: str = "valid_to", bucket: str = "month", latest: Column | None = None) -> DataFrame:
     """Left-join each fact to the interval of its key that contains ``fact_time``.
 
     Intervals are exploded into the calendar buckets they overlap (an open interval up to
     the latest fact's bucket) and joined on (key, bucket); the exact bounds are then
     checked. A fact meets only the few intervals of its own bucket, never a key's whole
-    history. Facts with no interval keep NULLs.
+    history. Facts with no interval keep NULLs. ``latest`` (a time at or after every fact)
+    may be given when it is cheaper to find than from ``facts`` itself.
     """
-    latest = facts.select(F.max(fact_time)).scalar()
+    if latest is None:
+        latest = facts.select(F.max(fact_time)).scalar()
     iv = intervals.withColumn(
         "_bucket", F.explode(F.sequence(
             F.date_trunc(bucket, F.col(start)),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import normalised, ratio_percent
@@ -31,35 +31,34 @@ def _utc(value: str | dt.datetime) -> F.Column:
 
 # ---------------------------------------------------------------- latest_quarter_summary
 def latest_quarter_summary(sales: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per region, station, city and fuel: sales of the UTC quarter holding the newest sale."""
-    newest = sales.select(F.max("sale_timestamp")).scalar()
-    q_start = F.trunc(F.to_date(newest), "quarter")
-    q_next = F.add_months(q_start, 3)
-    in_q = sales.where((F.col("sale_timestamp") >= q_start.cast("timestamp"))
-                       & (F.col("sale_timestamp") < q_next.cast("timestamp")))
+    """Per region, station, city and fuel: sales of the UTC quarter holding the newest sale.
+
+    One pass over the sales: totals per (quarter, station, fuel) are aggregated first; the
+    latest quarter is then picked by a window over that small aggregate (stations x fuels
+    x quarters rows), and station names are joined last.
+    """
+    methods = ("Cash", "Card", "Mobile", "Loyalty")
+    ratio = F.col("total_amount") / F.col("quantity_l")
+    per = (sales.groupBy(F.trunc(F.to_date("sale_timestamp"), "quarter").alias("quarter_start"),
+                         "station_id", "fuel_type").agg(
+        F.count(F.lit(1)).alias("sale_count"), F.sum("quantity_l").alias("litres"),
+        F.sum("total_amount").alias("revenue"), F.sum(ratio).alias("price_sum"), F.count(ratio).alias("price_n"),
+        *[F.count_if(F.col("payment_method") == m).alias(f"{m.lower()}_sales") for m in methods]))
+    latest = per.withColumn("_latest", F.max("quarter_start").over(Window.partitionBy())).where(
+        F.col("quarter_start") == F.col("_latest"))
     st = stations.select("station_id", "region_name", "station_name", "city")
-    per_station = (in_q.groupBy("station_id", "fuel_type").agg(
-        F.count(F.lit(1)).alias("sale_count"),
-        F.sum("quantity_l").alias("litres"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum(F.col("total_amount") / F.col("quantity_l")).alias("price_sum"),
-        F.count(F.col("total_amount") / F.col("quantity_l")).alias("price_n"),
-        *[F.count_if(F.col("payment_method") == m).alias(f"{m.lower()}_sales")
-          for m in ("Cash", "Card", "Mobile", "Loyalty")]))
-    grouped = (per_station.join(st, "station_id")
-               .groupBy("region_name", "station_name", "city", "fuel_type").agg(
-                   F.sum("sale_count").alias("sale_count"), F.sum("litres").alias("litres"),
-                   F.sum("revenue").alias("revenue"), F.sum("price_sum").alias("price_sum"),
-                   F.sum("price_n").alias("price_n"),
-                   *[F.sum(f"{m}_sales").alias(f"{m}_sales") for m in ("cash", "card", "mobile", "loyalty")]))
+    sums = [F.sum(c).alias(c) for c in ("sale_count", "litres", "revenue", "price_sum", "price_n")]
+    sums += [F.sum(f"{m.lower()}_sales").alias(f"{m.lower()}_sales") for m in methods]
+    grouped = (latest.join(st, "station_id")
+               .groupBy("quarter_start", "region_name", "station_name", "city", "fuel_type").agg(*sums))
     return (grouped.select(
-        q_start.alias("quarter_start"), F.date_sub(q_next, 1).alias("quarter_end"),
+        "quarter_start", F.date_sub(F.add_months("quarter_start", 3), 1).alias("quarter_end"),
         "region_name", "station_name", "city", "fuel_type",
         F.col("sale_count").cast("long").alias("sale_count"),
         F.round("litres", 2).cast("decimal(18,2)").alias("total_litres"),
         F.round("revenue", 2).cast("decimal(18,2)").alias("total_revenue"),
         F.round(F.col("price_sum") / F.col("price_n"), 3).cast("decimal(10,3)").alias("avg_price_per_litre"),
-        *[F.col(f"{m}_sales").cast("long").alias(f"{m}_sales") for m in ("cash", "card", "mobile", "loyalty")])
+        *[F.col(f"{m.lower()}_sales").cast("long").alias(f"{m.lower()}_sales") for m in methods])
         .orderBy(F.desc("total_revenue"), "station_name", "fuel_type"))
 
 
@@ -133,13 +132,14 @@ FROM k
 def price_in_force_check(fuel_sales: DataFrame, fuel_prices: DataFrame) -> DataFrame:
     """Each sale with the price in force at its station and fuel at sale time, and whether
     the charged price differs from it."""
-    sales = (first_arrivals(fuel_sales)
-             .select("sale_id", "station_id", "fuel_type", "sale_timestamp", "price_per_litre")
+    cols = ["sale_id", "station_id", "fuel_type", "sale_timestamp", "price_per_litre"]
+    sales = (first_arrivals(fuel_sales.select(*cols, "received_at")).select(*cols)
              .withColumn("_fk", normalised("fuel_type")))
     iv = (fuel_price_intervals(fuel_prices.withColumn("fuel_type", normalised("fuel_type")))
           .select(F.col("station_id").alias("_ist"), F.col("fuel_type").alias("_ifk"), "price_id",
                   F.coalesce("discounted_price", "regular_price").alias("list_price"), "valid_from", "valid_to"))
-    matched = as_of_lookup(sales, iv, ["station_id", "_fk"], ["_ist", "_ifk"], "sale_timestamp")
+    latest = fuel_sales.select(F.max("sale_timestamp")).scalar()
+    matched = as_of_lookup(sales, iv, ["station_id", "_fk"], ["_ist", "_ifk"], "sale_timestamp", latest=latest)
     return matched.select(
         "sale_id", "station_id", "fuel_type", "sale_timestamp", "price_per_litre", "price_id", "list_price",
         F.when(F.col("list_price").isNotNull(), F.col("list_price") != F.col("price_per_litre")).alias("mismatch"))
@@ -284,7 +284,8 @@ FROM valid WHERE loyalty_card IS NOT NULL GROUP BY 1
 def employee_station_check(fuel_sales: DataFrame, staff: DataFrame) -> DataFrame:
     """Sales rung up by no one, an unknown or inactive person, or someone not assigned to
     the selling station (first applicable problem)."""
-    sales = first_arrivals(fuel_sales).select("sale_id", "station_id", "employee_id")
+    sales = (first_arrivals(fuel_sales.select("sale_id", "station_id", "employee_id", "received_at"))
+             .select("sale_id", "station_id", "employee_id"))
     people = staff.select(F.col("staff_id").alias("_sid"), F.col("is_active").alias("_active"),
                           F.col("station_id").alias("_station"))
     j = sales.join(people, F.col("employee_id") == F.col("_sid"), "left")

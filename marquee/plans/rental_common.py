@@ -18,6 +18,8 @@ from marquee.operators.relational import latest_per_key
 
 
 def unique_payments(payments: DataFrame) -> DataFrame:
+    """One row per payment id. Copies are whole-row repeats, so callers filter first and
+    the filter reaches the Parquet scan."""
     return payments.dropDuplicates(["payment_id"])
 
 

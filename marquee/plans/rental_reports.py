@@ -65,7 +65,7 @@ def full_address(address: str = "address", address2: str = "address2") -> F.Colu
 def store_revenue(payments: DataFrame, rentals: DataFrame, inventory: DataFrame, stores: DataFrame,
                   since: str | dt.datetime = "2017-04-01 00:00:00") -> DataFrame:
     """Revenue since ``since`` per store owning the rented copy, with the store's address."""
-    paid = unique_payments(payments).where(F.col("payment_date") >= _ts(since))
+    paid = unique_payments(payments.where(F.col("payment_date") >= _ts(since)))
     per_store = (payment_copies(paid, rentals, inventory)
                  .groupBy("store_id").agg(F.sum("amount").cast("decimal(18,2)").alias("revenue")))
     return (per_store.join(stores, "store_id")
@@ -163,7 +163,7 @@ def top_staff(payments: DataFrame, rentals: DataFrame, inventory: DataFrame, sta
     since NULL sorts lowest, the smallest known store at that time.
     """
     lo, hi = _year_bounds(year)
-    paid = unique_payments(payments).where((F.col("payment_date") >= lo) & (F.col("payment_date") < hi))
+    paid = unique_payments(payments.where((F.col("payment_date") >= lo) & (F.col("payment_date") < hi)))
     inv = inventory.select("inventory_id", "store_id")
     linked = (paid.join(rental_copies(rentals), "rental_id", "left")
               .join(inv, "inventory_id", "left"))
@@ -307,7 +307,7 @@ def _quarter_of(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
 def genre_revenue(payments: DataFrame, rentals: DataFrame, inventory: DataFrame, films: DataFrame,
                   start: F.Column, end: F.Column) -> DataFrame:
     """Revenue per genre of payments in [start, end): summed per film first, then per genre."""
-    paid = unique_payments(payments).where((F.col("payment_date") >= start) & (F.col("payment_date") < end))
+    paid = unique_payments(payments.where((F.col("payment_date") >= start) & (F.col("payment_date") < end)))
     per_film = (payment_copies(paid, rentals, inventory)
                 .groupBy("film_id").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
     return (per_film.join(film_genres(films), "film_id")
@@ -593,7 +593,7 @@ def store_month_pivot(payments: DataFrame, rentals: DataFrame, inventory: DataFr
                       year: int = 2017) -> DataFrame:
     """One row per store with payment revenue per month of ``year`` as columns m01..m12."""
     lo, hi = _year_bounds(year)
-    paid = unique_payments(payments).where((F.col("payment_date") >= lo) & (F.col("payment_date") < hi))
+    paid = unique_payments(payments.where((F.col("payment_date") >= lo) & (F.col("payment_date") < hi)))
     linked = payment_copies(paid, rentals, inventory).withColumn("_m", F.month("payment_date"))
     months = list(range(1, 13))
     wide = linked.groupBy("store_id").pivot("_m", months).agg(F.sum("amount"))
