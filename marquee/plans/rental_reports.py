@@ -434,8 +434,11 @@ def in_stock_by_title(films: DataFrame, inventory: DataFrame, rentals: DataFrame
         raise ValueError("pattern must not be NULL")
     matching = films.where(F.col("title").ilike(pattern)).select("film_id", "title", "language")
     copies = inventory.select("inventory_id", "film_id").join(matching, "film_id")
-    state = current_rentals(rentals).select("rental_id", "inventory_id", "customer_id",
-                                            "rental_date", "return_date")
+    # a rental's copy never changes between versions, so only rentals of matching copies
+    # need their current state
+    relevant = rentals.join(copies.select("inventory_id"), "inventory_id", "left_semi")
+    state = current_rentals(relevant).select("rental_id", "inventory_id", "customer_id",
+                                             "rental_date", "return_date")
     out = state.where(F.col("return_date").isNull()).select("inventory_id")
     free = copies.join(out, "inventory_id", "left_anti")
     last = (state.join(free.select("inventory_id"), "inventory_id", "left_semi")
