@@ -336,3 +336,50 @@ def stock_balance(sales: DataFrame, deliveries: DataFrame, tanks: DataFrame) ->
             .withColumn("stock_l", (F.col("opening_l") + F.col("_moved")).cast("decimal(18,3)"))
             .select("station_id", "fuel_type", "moment", "move", "sale_id", "change_l", "stock_l", "capacity_l",
                     ((F.col("stock_l") < 0) | (F.col("stock_l") > F.col("capacity_l"))).alias("out_of_bounds")))
+
+
+# ---------------------------------------------------------------- fuel_promotion_uptake
+def promotion_uptake(sales: DataFrame, fuel_prices: DataFrame) -> DataFrame:
+    """Per station and UTC month: valid sales, litres, litres sold while a promotion was in
+    force for that fuel, their share of the litres (percent, 2 decimals) and how many sales
+    were charged exactly the promotion price."""
+    s = sales.select("sale_id", "station_id", "sale_timestamp", "quantity_l", "price_per_litre",
+                     normalised("fuel_type").alias("_fk"))
+    iv = (fuel_price_intervals(fuel_prices.withColumn("fuel_type", normalised("fuel_type")))
+          .select(F.col("station_id").alias("_ist"), F.col("fuel_type").alias("_ifk"), "discounted_price",
+                  "valid_from", "valid_to"))
+    latest = sales.select(F.max("sale_timestamp")).scalar()
+    m = as_of_lookup(s, iv, ["station_id", "_fk"], ["_ist", "_ifk"], "sale_timestamp", latest=latest)
+    promo = F.col("discounted_price").isNotNull()
+    per = (m.groupBy("station_id", F.trunc(F.to_date("sale_timestamp"), "month").alias("month"))
+           .agg(F.count(F.lit(1)).alias("sale_count"),
+                F.sum("quantity_l").cast("decimal(18,3)").alias("litres"),
+                F.coalesce(F.sum(F.when(promo, F.col("quantity_l"))), F.lit(0)).cast("decimal(18,3)").alias("promo_litres"),
+                F.count_if(promo & (F.col("price_per_litre") == F.col("discounted_price"))).alias("promo_price_sales")))
+    share = F.round(F.col("promo_litres").cast("decimal(20,3)") * F.lit(100).cast("decimal(3,0)")
+                    / F.col("litres").cast("decimal(20,3)"), 2).cast("decimal(9,2)")
+    return per.select("station_id", "month", "sale_count", "litres", "promo_litres",
+                      share.alias("promo_share"), "promo_price_sales")
+
+
+def fuel_promotion_uptake_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return promotion_uptake(valid_fuel_sales(t), t.fuel_prices)
+
+
+FUEL_PROMOTION_UPTAKE_SQL = _FUEL_CLEAN_SQL + """,
+p AS (SELECT station_id, lower(trim(fuel_type)) AS fk, effective_from, price_id, discounted_price FROM fuel_prices),
+m0 AS (SELECT v.sale_id, v.station_id, v.sale_timestamp, v.quantity_l, v.price_per_litre,
+              arg_max(p.price_id, (p.effective_from, p.price_id)) AS pid
+       FROM valid v LEFT JOIN p ON p.station_id = v.station_id AND p.fk = lower(trim(v.fuel_type))
+                                AND p.effective_from <= v.sale_timestamp
+       GROUP BY ALL),
+m AS (SELECT m0.*, fp.discounted_price AS disc FROM m0 LEFT JOIN fuel_prices fp ON fp.price_id = m0.pid)
+SELECT station_id, date_trunc('month', sale_timestamp)::DATE AS month, COUNT(*)::BIGINT AS sale_count,
+       CAST(SUM(quantity_l) AS DECIMAL(18,3)) AS litres,
+       CAST(COALESCE(SUM(quantity_l) FILTER (WHERE disc IS NOT NULL), 0) AS DECIMAL(18,3)) AS promo_litres,
+       CAST(ROUND(CAST(COALESCE(SUM(quantity_l) FILTER (WHERE disc IS NOT NULL), 0) AS DECIMAL(20,3)) * 100
+                  / CAST(SUM(quantity_l) AS DECIMAL(20,3)), 2) AS DECIMAL(9,2)) AS promo_share,
+       COUNT(*) FILTER (WHERE disc IS NOT NULL AND price_per_litre = disc)::BIGINT AS promo_price_sales
+FROM m GROUP BY 1, 2
+"""
