@@ -75,14 +75,23 @@ def first_arrivals(fuel_sales: DataFrame) -> DataFrame:
     return latest_per_key(fuel_sales, ["sale_id"], ["received_at"], earliest=True)
 
 
+def checked_fuel_sales(fuel_sales: DataFrame, stations: DataFrame, staff: DataFrame,
+                       fuel_prices: DataFrame) -> DataFrame:
+    """Each sale's first arrival with canonical names, derived total and broken rules."""
+    return annotate_sales(first_arrivals(fuel_sales), stations, staff, fuel_prices)
+
+
+def split_checked(checked: DataFrame, feed_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(valid sales, rejected rows as received with their rules)."""
+    valid = _as_sale(checked.where(F.size("failed") == 0))
+    rejected = checked.where(F.size("failed") > 0).select(*feed_columns, "failed")
+    return valid, rejected
+
+
 def clean_fuel_sales(fuel_sales: DataFrame, stations: DataFrame, staff: DataFrame,
                      fuel_prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid sales, rejected sales) with one candidate per sale: its first arrival."""
-    first = first_arrivals(fuel_sales)
-    annotated = annotate_sales(first, stations, staff, fuel_prices)
-    valid = _as_sale(annotated.where(F.size("failed") == 0))
-    rejected = annotated.where(F.size("failed") > 0).select(*fuel_sales.columns, "failed")
-    return valid, rejected
+    return split_checked(checked_fuel_sales(fuel_sales, stations, staff, fuel_prices), fuel_sales.columns)
 
 
 def valid_fuel_sales(t: Tables) -> DataFrame:
@@ -91,10 +100,14 @@ def valid_fuel_sales(t: Tables) -> DataFrame:
 
 
 def load_fuel_sales(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """Write valid sales to ``out/sales`` and rejects to ``out/rejected``; return the sales."""
-    valid, rejected = clean_fuel_sales(t.fuel_sales, t.stations, t.staff, t.fuel_prices)
+    """Write valid sales to ``out/sales`` and rejects to ``out/rejected``; return the sales.
+
+    The checked rows are persisted so that both writes read the feed once."""
+    checked = checked_fuel_sales(t.fuel_sales, t.stations, t.staff, t.fuel_prices).persist()
+    valid, rejected = split_checked(checked, t.fuel_sales.columns)
     valid.write.mode("overwrite").parquet(f"{out}/sales")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    checked.unpersist()
     return spark.read.parquet(f"{out}/sales")
 
 
