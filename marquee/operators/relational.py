@@ -76,6 +76,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_num"
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    # one offset row per partition: the broadcast side is bounded by the partition count
     return (ordered.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(start)).cast("long"))
             .drop("_pid", "_mid", "_first", "_offset"))

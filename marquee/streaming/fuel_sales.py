@@ -6,7 +6,8 @@ read with a file stream; each micro-batch, in ``foreachBatch``:
 1. keeps each sale's first arrival within the batch (``min_by`` on ``received_at``), and
    drops sales already seen in earlier batches. Seen sale ids are logged per batch with
    their received day; the lookup reads only ids from the resend window (older files are
-   skipped by their Parquet statistics) as a semi join against the batch's own ids;
+   skipped by their Parquet statistics) as a semi join against the batch's own ids,
+   broadcast by adaptive execution when the batch is small enough;
 2. applies the batch load's rules, canonical names and recomputed total (joins with the
    small station, staff and fuel-name tables);
 3. appends valid sales, quarantined sales (with their rules) and the batch's per-station,
@@ -75,7 +76,7 @@ def run_fuel_sales_stream(spark: SparkSession, landing: str, stations: DataFrame
         horizon = (oldest - dt.timedelta(days=resend_window_days)).date()
         seen = (read_batches(spark, seen_path, SEEN_SCHEMA)
                 .where((F.col("received_day") >= F.lit(horizon)) & (F.col("batch_id") < batch_id)))
-        repeats = seen.join(F.broadcast(firsts.select("sale_id")), "sale_id", "left_semi").select("sale_id")
+        repeats = seen.join(firsts.select("sale_id"), "sale_id", "left_semi").select("sale_id")
         new = firsts.join(repeats, "sale_id", "left_anti")
         annotated = annotate_sales(new, stations, staff, fuel_prices).persist()
         valid = _as_sale(annotated.where(F.size("failed") == 0))
