@@ -31,16 +31,24 @@ def _cols(cs: Sequence[str | Column] | str | Column) -> list[Column]:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                   earliest: bool = False) -> DataFrame:
+                   earliest: bool = False, ties_are_copies: bool = False) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order_by`` values.
 
     Rows that tie on every ordering column must be equal for the result to be
-    deterministic; add a tie-break column to ``order_by`` otherwise.
+    deterministic; add a tie-break column to ``order_by`` otherwise. With
+    ``ties_are_copies`` (such ties are whole-row copies) and one ordering column, each
+    column is picked on its own, which Spark runs as a hash aggregate; otherwise the row
+    is picked as one struct (a sort aggregate).
     """
     value_cols = [c for c in df.columns if c not in keys]
+    pick_by = F.min_by if earliest else F.max_by
+    if ties_are_copies and len(order_by) == 1 and isinstance(order_by[0], str):
+        order = order_by[0]
+        extreme = F.min if earliest else F.max
+        picks = [(extreme(order) if c == order else pick_by(c, order)).alias(c) for c in value_cols]
+        return df.groupBy(*keys).agg(*picks).select(*df.columns)
     row = F.struct(*[F.col(c) for c in value_cols])
-    order = F.struct(*_cols(order_by))
-    pick = F.min_by(row, order) if earliest else F.max_by(row, order)
+    pick = pick_by(row, F.struct(*_cols(order_by)))
     return (df.groupBy(*keys).agg(pick.alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
             .select(*df.columns))

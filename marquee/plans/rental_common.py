@@ -24,7 +24,9 @@ def unique_payments(payments: DataFrame) -> DataFrame:
 
 
 def current_rentals(rentals: DataFrame) -> DataFrame:
-    return latest_per_key(rentals, ["rental_id"], ["last_update"])
+    """Each rental's greatest-``last_update`` row; rows equal in rental_id and last_update
+    are copies, so columns are picked one by one (a hash aggregate)."""
+    return latest_per_key(rentals, ["rental_id"], ["last_update"], ties_are_copies=True)
 
 
 def rental_copies(rentals: DataFrame) -> DataFrame:

@@ -28,6 +28,16 @@ def test_latest_per_key_keeps_greatest_version(spark):
     assert [tuple(r) for r in first] == [(1, 1, "a"), (2, 5, "x")]
 
 
+def test_latest_per_key_column_wise_keeps_nulls_of_latest_row(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (1, 2, None), (2, 3, "x")], "k int, v int, s string")
+    for copies in (False, True):
+        got = sorted(tuple(r) for r in latest_per_key(df, ["k"], ["v"], ties_are_copies=copies).collect())
+        assert got == [(1, 2, None), (2, 3, "x")]
+        got = sorted(tuple(r) for r in latest_per_key(df, ["k"], ["v"], earliest=True,
+                                                      ties_are_copies=copies).collect())
+        assert got == [(1, 1, "a"), (2, 3, "x")]
+
+
 def test_rank_within_keeps_ties(spark):
     df = spark.createDataFrame([("a", 10), ("a", 10), ("a", 9), ("a", 8), ("b", 1)], "g string, v int")
     got = rank_within(df, ["g"], [F.desc("v")], 2).orderBy("g", F.desc("v")).collect()
