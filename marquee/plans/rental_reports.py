@@ -718,3 +718,52 @@ UNION ALL
 SELECT 'other_payer', p.rental_id, p.payment_id, p.customer_id FROM p JOIN r ON r.rental_id = p.rental_id
 WHERE p.customer_id <> r.renter
 """
+
+
+# ---------------------------------------------------------------- late_returns_by_store
+def late_returns_by_store(rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
+    """Per store of the copy and month of return: returned rentals (current state, returned
+    on or after the rental date), how many came back after the film's rental duration, the
+    share late (percent, 2 decimals) and the average days out (2 decimals)."""
+    done = (current_rentals(rentals)
+            .where(F.col("return_date").isNotNull() & (F.col("return_date") >= F.col("rental_date")))
+            .select("inventory_id", "rental_date", "return_date"))
+    dur = inventory.select("inventory_id", "film_id", "store_id").join(
+        films.select("film_id", "rental_duration"), "film_id")
+    micros = F.unix_micros(F.col("return_date").cast("timestamp")) - F.unix_micros(F.col("rental_date").cast("timestamp"))
+    due = F.col("rental_date") + F.make_dt_interval(F.col("rental_duration").cast("int"))
+    per = (done.join(dur, "inventory_id")
+           .groupBy("store_id", F.trunc(F.to_date("return_date"), "month").alias("month"))
+           .agg(F.count(F.lit(1)).alias("returned"), F.count_if(F.col("return_date") > due).alias("late"),
+                F.sum(micros).alias("_micros")))
+    return per.select(
+        "store_id", "month", "returned", "late",
+        F.round(F.col("late").cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)")
+                / F.col("returned").cast("decimal(20,0)"), 2).cast("decimal(9,2)").alias("late_share"),
+        F.round(F.col("_micros").cast("decimal(30,0)")
+                / (F.col("returned").cast("decimal(20,0)") * F.lit(86_400_000_000).cast("decimal(12,0)")), 2)
+        .cast("decimal(12,2)").alias("avg_days_out"))
+
+
+def late_returns_by_store_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return late_returns_by_store(t.rentals, t.inventory, t.films)
+
+
+LATE_RETURNS_BY_STORE_SQL = """
+WITH st AS (SELECT rental_id, arg_max(inventory_id, last_update) AS inventory_id,
+                   arg_max(rental_date, last_update) AS rental_date, max(last_update) AS lu
+            FROM rentals GROUP BY rental_id),
+rd AS (SELECT r.rental_id, r.return_date FROM rentals r JOIN st ON st.rental_id = r.rental_id AND st.lu = r.last_update
+       GROUP BY ALL),
+d AS (SELECT st.inventory_id, st.rental_date, rd.return_date FROM st JOIN rd ON rd.rental_id = st.rental_id
+      WHERE rd.return_date IS NOT NULL AND rd.return_date >= st.rental_date),
+j AS (SELECT i.store_id, date_trunc('month', d.return_date)::DATE AS month, d.return_date,
+             d.return_date > d.rental_date + to_days(f.rental_duration::INTEGER) AS is_late,
+             epoch_us(d.return_date) - epoch_us(d.rental_date) AS micros
+      FROM d JOIN inventory i ON i.inventory_id = d.inventory_id JOIN films f ON f.film_id = i.film_id)
+SELECT store_id, month, COUNT(*)::BIGINT AS returned, COUNT(*) FILTER (WHERE is_late)::BIGINT AS late,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE is_late) AS DECIMAL(20,0)) * 100 / CAST(COUNT(*) AS DECIMAL(20,0)), 2) AS DECIMAL(9,2)) AS late_share,
+       CAST(ROUND(CAST(SUM(micros) AS DECIMAL(30,0)) / (CAST(COUNT(*) AS DECIMAL(20,0)) * CAST(86400000000 AS DECIMAL(12,0))), 2) AS DECIMAL(12,2)) AS avg_days_out
+FROM j GROUP BY 1, 2
+"""
