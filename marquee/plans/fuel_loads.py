@@ -21,10 +21,6 @@ from marquee.operators.relational import latest_per_key
 from marquee.session import run_folder
 from marquee.sources.tables import Tables
 
-SALE_COLUMNS = ["sale_id", "station_id", "fuel_type", "employee_id", "loyalty_card", "sale_timestamp",
-                "quantity_l", "price_per_litre", "total_amount", "payment_method"]
-
-
 def derived_total(quantity: str | Column = "quantity_l", price: str | Column = "price_per_litre") -> Column:
     """quantity x price rounded half away from zero to cents."""
     q = F.col(quantity) if isinstance(quantity, str) else quantity
@@ -142,13 +138,11 @@ VALIDATION_RULES = ["resend", "unknown_station", "unknown_fuel", "no_employee",
                     "bad_method", "bad_card", "total_mismatch"]
 
 
-def validate_fuel_sales(fuel_sales: DataFrame, stations: DataFrame, staff: DataFrame,
-                        fuel_prices: DataFrame) -> DataFrame:
-    """Every stored row with the ordered list of rules it breaks and whether it is valid.
-
-    A row is valid when it breaks nothing or only ``total_mismatch`` (the load recomputes
-    totals); the valid rows are exactly the sales the load keeps.
-    """
+def validated_rows(fuel_sales: DataFrame, stations: DataFrame, staff: DataFrame,
+                   fuel_prices: DataFrame) -> DataFrame:
+    """Every stored row, as received, with ``failed`` (broken rules in reporting order) and
+    ``valid``. A row is valid when it breaks nothing or only ``total_mismatch`` (the load
+    recomputes totals); the valid rows are exactly the sales the load keeps."""
     firsts = fuel_sales.groupBy("sale_id").agg(F.min("received_at").alias("_first"))
     annotated = annotate_sales(fuel_sales.join(firsts, "sale_id"), stations, staff, fuel_prices)
     mismatch = F.col("total_amount") != derived_total()
@@ -157,20 +151,26 @@ def validate_fuel_sales(fuel_sales: DataFrame, stations: DataFrame, staff: DataF
                       F.array(F.when(mismatch, F.lit("total_mismatch"))))
     out = annotated.withColumn("failed", F.filter(failed, lambda x: x.isNotNull()))
     only_mismatch = F.filter("failed", lambda x: x != F.lit("total_mismatch"))
-    return out.select("sale_id", "received_at", "failed", (F.size(only_mismatch) == 0).alias("valid"))
+    return out.select(*fuel_sales.columns, "failed", (F.size(only_mismatch) == 0).alias("valid"))
+
+
+def validate_fuel_sales(fuel_sales: DataFrame, stations: DataFrame, staff: DataFrame,
+                        fuel_prices: DataFrame) -> DataFrame:
+    """(sale_id, received_at, failed, valid) for every stored row."""
+    return validated_rows(fuel_sales, stations, staff, fuel_prices).select("sale_id", "received_at", "failed", "valid")
 
 
 def validate_fuel_sales_to(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """Write valid rows, rejected rows with their rules, and a count per rule."""
-    checked = validate_fuel_sales(t.fuel_sales, t.stations, t.staff, t.fuel_prices)
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
-    result = spark.read.parquet(f"{out}/checked")
-    rows = t.fuel_sales.join(result, ["sale_id", "received_at"])
+    """Write valid rows, rejected rows with their rules, the per-row verdicts and a count
+    per rule; the checked rows are persisted so the feed is read once."""
+    rows = validated_rows(t.fuel_sales, t.stations, t.staff, t.fuel_prices).persist()
+    rows.select("sale_id", "received_at", "failed", "valid").write.mode("overwrite").parquet(f"{out}/checked")
     rows.where("valid").drop("failed", "valid").write.mode("overwrite").parquet(f"{out}/valid")
     rows.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{out}/rejected")
-    (result.select(F.explode("failed").alias("rule")).groupBy("rule").count()
+    (rows.select(F.explode("failed").alias("rule")).groupBy("rule").count()
      .write.mode("overwrite").parquet(f"{out}/rule_counts"))
-    return result
+    rows.unpersist()
+    return spark.read.parquet(f"{out}/checked")
 
 
 def validate_fuel_sales_job(spark: SparkSession, root: str) -> DataFrame:
