@@ -103,3 +103,8 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def series(spark: SparkSession, first: int, last: int, name: str = "x") -> DataFrame:
+    """Integers ``first`` to ``last``, both ends included, as column ``name``."""
+    return spark.range(first, last + 1).withColumnRenamed("id", name)

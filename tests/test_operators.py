@@ -212,3 +212,24 @@ def test_connected_components_match_union_find(spark):
         groups.setdefault(find(i), []).append(i)
     want = {i: (min(g), len(g)) for g in groups.values() for i in g}
     assert got == want
+
+
+def test_optional_keys_defaults_ids_and_purge(spark):
+    from marquee.operators.loading import apply_defaults, assign_ids, purge_subject, resolve_optional_key
+    from marquee.sources.tables import series
+    lookup = spark.createDataFrame([(1, "lcd-1"), (2, "lcd-2"), (3, "lcd-2")], "cid int, card string")
+    batch = spark.createDataFrame([(10, None), (11, "lcd-1"), (12, "lcd-9"), (13, "lcd-2")], "sid int, card string")
+    kept = {r.sid: r.cid for r in resolve_optional_key(batch, lookup, F.col("card"), F.col("card"), "cid", "cid").collect()}
+    assert kept == {10: None, 11: 1}
+    rows = spark.createDataFrame([(1, None)], "a int, b string")
+    filled = apply_defaults(rows, {"b": F.lit("x"), "c": F.lit(3)}).first()
+    assert filled.b is None and filled.c == 3
+    target = spark.createDataFrame([(7,), (41,)], "id int")
+    new = spark.createDataFrame([("q",), ("p",)], "name string")
+    ids = {r.name: r.id for r in assign_ids(new, target, "id", [F.col("name")]).collect()}
+    assert ids == {"p": 42, "q": 43}
+    a = spark.createDataFrame([(1,), (1,), (2,), (None,)], "customer_id int")
+    left, preview = purge_subject({"a": a}, "customer_id", 1)
+    assert [(r.table_name, r.rows_removed, r.rows_kept) for r in preview.collect()] == [("a", 2, 2)]
+    assert sorted(r.customer_id or 0 for r in left["a"].collect()) == [0, 2]
+    assert [r.x for r in series(spark, 3, 6).collect()] == [3, 4, 5, 6]
