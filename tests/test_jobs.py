@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -242,3 +243,23 @@ def test_create_tables_is_rerunnable(spark, scratch):
     second = upkeep_jobs.create_tables(spark, scratch)
     assert bag(first.collect()) == bag(second.collect())
     assert {r.namespace for r in first.collect()} == {"rental_store", "fuel_network"}
+
+
+def test_stock_balance_matches_running_sum(spark):
+    t0 = dt.datetime(2025, 1, 6)
+    sales = spark.createDataFrame(
+        [(i, 1, "Diesel", t0 + dt.timedelta(hours=h), Decimal(q)) for i, (h, q) in
+         enumerate([(1, "30"), (5, "50"), (30, "40"), (30, "1"), (200, "20")])] +
+        [(99, 2, "LPG", t0 + dt.timedelta(hours=2), Decimal("5"))],
+        "sale_id bigint, station_id int, fuel_type string, sale_timestamp timestamp, quantity_l decimal(8,3)")
+    deliveries = spark.createDataFrame([(1, "Diesel", t0 + dt.timedelta(hours=30), Decimal("100"))],
+                                       "station_id int, fuel_type string, delivered_at timestamp, quantity_l decimal(8,3)")
+    tanks = spark.createDataFrame([(1, "Diesel", Decimal("150"), Decimal("60")), (2, "LPG", Decimal("10"), Decimal("1"))],
+                                  "station_id int, fuel_type string, capacity_l decimal(18,3), opening_l decimal(18,3)")
+    got = [(r.station_id, r.move, float(r.stock_l), r.out_of_bounds) for r in
+           fuel_reports.stock_balance(sales, deliveries, tanks).orderBy("station_id", "moment", "move", "sale_id").collect()]
+    # at one instant the delivery counts before the sales
+    # opening 60: -30, -50 (dry), +100 delivered, then -40 and -1 at the same instant, -20 a week later
+    assert got == [(1, "sale", 30.0, False), (1, "sale", -20.0, True), (1, "delivery", 80.0, False),
+                   (1, "sale", 40.0, False), (1, "sale", 39.0, False), (1, "sale", 19.0, False),
+                   (2, "sale", -4.0, True)]
