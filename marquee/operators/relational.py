@@ -90,6 +90,29 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_num"
             .drop("_pid", "_mid", "_first", "_offset"))
 
 
+def number_within(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column],
+                  name: str = "row_num") -> DataFrame:
+    """Number rows 1, 2, ... within each group in ``order_by`` order (``row_number`` per
+    group), without putting a large group into one task.
+
+    Rows are range-partitioned and sorted on (group, order), so a large group spans
+    several partitions; each row's number is its position inside its partition's run of
+    the group plus the group's row count in earlier partitions (a small table of groups x
+    partitions).
+    """
+    shared_folder(df.sparkSession)
+    ordered = (df.orderBy(*[F.col(g) for g in group_by], *order_by)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint())
+    runs = ordered.groupBy(*group_by, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    w = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(*group_by, "_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    return (ordered.join(offsets, [*group_by, "_pid"])
+            .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long"))
+            .drop("_pid", "_mid", "_first", "_offset"))
+
+
 def validity_intervals(history: DataFrame, keys: Sequence[str], time_col: str, tie_col: str,
                        start: str = "valid_from", end: str = "valid_to") -> DataFrame:
     """Turn a change history into half-open intervals [start, end) per key.

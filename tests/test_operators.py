@@ -233,3 +233,16 @@ def test_optional_keys_defaults_ids_and_purge(spark):
     assert [(r.table_name, r.rows_removed, r.rows_kept) for r in preview.collect()] == [("a", 2, 2)]
     assert sorted(r.customer_id or 0 for r in left["a"].collect()) == [0, 2]
     assert [r.x for r in series(spark, 3, 6).collect()] == [3, 4, 5, 6]
+
+
+def test_number_within_groups_spread_over_partitions(spark):
+    from marquee.operators.relational import number_within
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.6 else f"g{rng.randint(0, 9)}", rng.randint(0, 10 ** 6), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v int, i int").repartition(7)
+    got = {r.i: r.n for r in number_within(df, ["g"], [F.col("v"), F.col("i")], "n").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        for k, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))):
+            want[r[2]] = k + 1
+    assert got == want
