@@ -320,8 +320,8 @@ def stock_balance(sales: DataFrame, deliveries: DataFrame, tanks: DataFrame) ->
 
     ``tanks``: (station_id, fuel_type, capacity_l, opening_l); ``deliveries``:
     (station_id, fuel_type, delivered_at, quantity_l). At one instant deliveries count
-    before sales. The running sum is taken per tank in two levels (per day, then within
-    the day), so a busy tank is split across many tasks.
+    before sales. The running sum is taken per tank in two levels (per hour, then within
+    the hour), so a busy tank is split across many tasks.
     """
     ins = deliveries.select("station_id", "fuel_type", F.col("delivered_at").alias("moment"),
                             F.lit("delivery").alias("move"), F.lit(0).alias("_kind"),
@@ -331,7 +331,7 @@ def stock_balance(sales: DataFrame, deliveries: DataFrame, tanks: DataFrame) ->
                         F.lit("sale").alias("move"), F.lit(1).alias("_kind"), "sale_id",
                         (-F.col("quantity_l")).cast("decimal(18,3)").alias("change_l"))
     moves = ins.unionByName(outs).withColumn("_tie", F.struct("_kind", F.coalesce("sale_id", F.lit(-1))))
-    bal = running_balance(moves, ["station_id", "fuel_type"], "moment", "_tie", "change_l", "_moved")
+    bal = running_balance(moves, ["station_id", "fuel_type"], "moment", "_tie", "change_l", "_moved", bucket="hour")
     return (bal.join(tanks, ["station_id", "fuel_type"])
             .withColumn("stock_l", (F.col("opening_l") + F.col("_moved")).cast("decimal(18,3)"))
             .select("station_id", "fuel_type", "moment", "move", "sale_id", "change_l", "stock_l", "capacity_l",
