@@ -263,3 +263,24 @@ def test_stock_balance_matches_running_sum(spark):
     assert got == [(1, "sale", 30.0, False), (1, "sale", -20.0, True), (1, "delivery", 80.0, False),
                    (1, "sale", 40.0, False), (1, "sale", 39.0, False), (1, "sale", 19.0, False),
                    (2, "sale", -4.0, True)]
+
+
+def test_empty_quarter_no_rows_and_extract_is_one_renter(spark, sf_small):
+    t = Tables(spark, sf_small)
+    assert rental_reports.quarter_revenue(t.payments, t.rentals, t.inventory, t.films, dt.date(1990, 2, 1)).count() == 0
+    rows = access_jobs.renter_extract(t.renters, t.rentals, t.payments).collect()
+    assert rows and len({r.customer_id for r in rows}) == 1
+    assert access_jobs.renter_extract(t.renters, t.rentals, t.payments, "client_nobody_here").count() == 0
+
+
+def test_in_stock_never_rented_copy_has_null_renter(spark):
+    d = dt.datetime(2020, 1, 1)
+    films = spark.createDataFrame([(1, "HARBOR LIGHTS", None, 2000, "English ", 3, Decimal("1.00"), 90, Decimal("9.99"),
+                                    "G", ["Drama"], d)], SCHEMAS["films"])
+    inventory = spark.createDataFrame([(10, 1, 1, d), (11, 1, 1, d), (12, 1, 1, d)], SCHEMAS["inventory"])
+    rentals = spark.createDataFrame([(1, d, 10, 7, d + dt.timedelta(days=2), 1, d + dt.timedelta(days=2)),
+                                     (2, d, 11, 7, None, 1, d)], SCHEMAS["rentals"])
+    renters = spark.createDataFrame([(7, 1, "Ann", "Lee", None, None, True, d.date(), d)], SCHEMAS["renters"])
+    got = sorted(rental_reports.in_stock_by_title(films, inventory, rentals, renters).collect(), key=lambda r: r.row_num)
+    assert [(r.row_num, r.inventory_id, r.customer_name, r.language) for r in got] == \
+        [(1, 10, "Ann Lee", "English"), (2, 12, None, "English")]
