@@ -767,3 +767,38 @@ SELECT store_id, month, COUNT(*)::BIGINT AS returned, COUNT(*) FILTER (WHERE is_
        CAST(ROUND(CAST(SUM(micros) AS DECIMAL(30,0)) / (CAST(COUNT(*) AS DECIMAL(20,0)) * CAST(86400000000 AS DECIMAL(12,0))), 2) AS DECIMAL(12,2)) AS avg_days_out
 FROM j GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- film_availability
+def film_availability(films: DataFrame, inventory: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Per film: copies held, copies out on rent now (a current rental state with no return
+    date), copies free, and the number of stores holding a copy; films without copies show
+    zeros. Copy-level facts are aggregated before joining to the catalog."""
+    out = (current_rentals(rentals).where(F.col("return_date").isNull())
+           .select("inventory_id").distinct().withColumn("_out", F.lit(1)))
+    per_film = (inventory.select("inventory_id", "film_id", "store_id").join(out, "inventory_id", "left")
+                .groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"),
+                                        F.count("_out").alias("out_now"),
+                                        F.count_distinct("store_id").alias("stores")))
+    return (films.select("film_id", "title").join(per_film, "film_id", "left")
+            .select("film_id", "title",
+                    F.coalesce("copies", F.lit(0)).cast("long").alias("copies"),
+                    F.coalesce("out_now", F.lit(0)).cast("long").alias("out_now"),
+                    (F.coalesce("copies", F.lit(0)) - F.coalesce("out_now", F.lit(0))).cast("long").alias("free"),
+                    F.coalesce("stores", F.lit(0)).cast("long").alias("stores")))
+
+
+def film_availability_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return film_availability(t.films, t.inventory, t.rentals)
+
+
+FILM_AVAILABILITY_SQL = """
+WITH st AS (SELECT * FROM rentals QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+o AS (SELECT DISTINCT inventory_id FROM st WHERE return_date IS NULL),
+pf AS (SELECT i.film_id, COUNT(*) AS copies, COUNT(o.inventory_id) AS out_now, COUNT(DISTINCT i.store_id) AS stores
+       FROM inventory i LEFT JOIN o ON o.inventory_id = i.inventory_id GROUP BY i.film_id)
+SELECT f.film_id, f.title, COALESCE(pf.copies, 0)::BIGINT AS copies, COALESCE(pf.out_now, 0)::BIGINT AS out_now,
+       (COALESCE(pf.copies, 0) - COALESCE(pf.out_now, 0))::BIGINT AS free, COALESCE(pf.stores, 0)::BIGINT AS stores
+FROM films f LEFT JOIN pf ON pf.film_id = f.film_id
+"""
