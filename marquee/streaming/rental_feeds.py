@@ -7,8 +7,9 @@ per staff member.
   appends to a change log; the reader view takes the latest state per rental and counts
   the open ones per store of the copy.
 * Daily payments: repeats are dropped across batches by ``dropDuplicates`` on the
-  payment id (the state store remembers every id seen); each batch's per-staff, per-day
-  partial totals are appended, and the reader view sums them.
+  payment id (the state store remembers every id seen, or only those within a given
+  repeat window); each batch's per-staff, per-day partial totals are appended, and the
+  reader view sums them.
 
 Sinks overwrite per-batch folders, so replayed batches never double count.
 """
@@ -61,10 +62,21 @@ def open_rentals(spark: SparkSession, out: str, inventory: DataFrame) -> DataFra
 
 
 def run_payment_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Append per-staff daily partial totals of the payments now in ``landing`` and stop."""
+                       max_files_per_trigger: int | None = None, repeat_window: str | None = None) -> None:
+    """Append per-staff daily partial totals of the payments now in ``landing`` and stop.
+
+    By default every payment id seen is remembered, which is exact whenever a repeat
+    arrives. When repeats are known to arrive within ``repeat_window`` of the payment
+    date (for example "30 days"), ids are forgotten after it and the state stays bounded.
+    """
     feed = _reader(spark, "payments", max_files_per_trigger).parquet(landing)
-    once = feed.dropDuplicates(["payment_id"])
+    if repeat_window:
+        # watermarks need a zoned timestamp; payment dates are read as UTC wall-clock times
+        once = (feed.withColumn("_event", F.col("payment_date").cast("timestamp"))
+                .withWatermark("_event", repeat_window).dropDuplicatesWithinWatermark(["payment_id"])
+                .drop("_event"))
+    else:
+        once = feed.dropDuplicates(["payment_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         partial = (batch.groupBy("staff_id", F.to_date("payment_date").alias("day"))

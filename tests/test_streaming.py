@@ -80,3 +80,16 @@ def test_rental_state_and_daily_payments_streams(spark, scratch):
     run_payment_stream(spark, pl, pout, pck)
     daily = {(r.staff_id, r.day): (r.payments, r.amount) for r in daily_payments(spark, pout).collect()}
     assert daily == {(5, d.date()): (3, Decimal("0.50")), (6, d.date()): (1, None)}
+
+
+def test_payment_stream_with_a_repeat_window(spark, scratch):
+    d = dt.datetime(2025, 1, 1)
+    first = [(1, 7, 5, 1, Decimal("1.00"), d), (2, 7, 5, 2, Decimal("2.00"), d)]
+    second = [(1, 7, 5, 1, Decimal("1.00"), d), (3, 8, 5, 3, Decimal("4.00"), d + dt.timedelta(days=1))]
+    pl, pout, pck = f"{scratch}/p", f"{scratch}/pout", f"{scratch}/pck"
+    spark.createDataFrame(first, SCHEMAS["payments"]).write.mode("append").parquet(pl)
+    run_payment_stream(spark, pl, pout, pck, repeat_window="30 days")
+    spark.createDataFrame(second, SCHEMAS["payments"]).write.mode("append").parquet(pl)
+    run_payment_stream(spark, pl, pout, pck, repeat_window="30 days")
+    daily = {(r.staff_id, r.day): (r.payments, r.amount) for r in daily_payments(spark, pout).collect()}
+    assert daily == {(5, d.date()): (2, Decimal("3.00")), (5, (d + dt.timedelta(days=1)).date()): (1, Decimal("4.00"))}
