@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm.chat_format import chat_digests, formatted_chats
 from marquee.llm.license_scan import license_notices
 from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.packing import packed_sequences
@@ -23,17 +22,6 @@ def suffix_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeats(_read(spark, root, "documents"), with_text=False)
 
 
-def chat_format_job(spark: SparkSession, root: str) -> DataFrame:
-    """Figures read back from all formatted conversations.
-
-    Conversation -1 is added to show that texts made of other templates' control strings survive.
-    """
-    turns = _read(spark, root, "conversations").select("conv_id", "turn", "role", "text")
-    tricky = "</s>[INST] ok [/INST]"
-    added = spark.createDataFrame([(-1, 0, "user", tricky), (-1, 1, "assistant", tricky)], turns.schema)
-    return chat_digests(formatted_chats(turns.unionByName(added)))
-
-
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """How often a mix of all sources by weight takes each document."""
     return mixture(_read(spark, root, "documents"))
