@@ -1,12 +1,10 @@
-"""Connected components of records linked through shared keys.
-
-Records are linked when they share a key value (an e-mail, a name pair). Instead of
-pairing records that share a key — quadratic for a key held by many records — each
-record points to its keys and labels flow through the key nodes: a key takes the
-smallest label of its records, a record the smallest label of its keys. Each round is
-two aggregations (combined map-side, so a key held by a third of the records costs no
-more than any other); rounds repeat until no label changes, which takes about as many
-rounds as the longest chain of links. Lineage is cut with ``checkpoint()`` each round.
+"""Connected components: groups of rows that are linked directly or through others.
+
+Links are rewired towards the smallest node in sight, in alternating large-star and
+small-star steps, until every node hangs directly on the smallest node of its component.
+The number of steps grows with the logarithm of the longest chain. Each step is an aggregation
+(combined map-side, so that a node with a third of the links costs no more than any other)
+and a join back, and writes its links to the shared folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -14,30 +12,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import shared_folder
+from marquee.session import run_folder
+
+
+def linked_components(links: DataFrame, from_col: str, to_col: str) -> DataFrame:
+    """(<from_col>, component): the smallest node reachable, for every node with a link to another."""
+    spark = links.sparkSession
+    edges = links.select(F.greatest(from_col, to_col).alias("node"), F.least(from_col, to_col).alias("root"))
+    edges = edges.where("node <> root")
+    state = None
+    while True:
+        both = edges.union(edges.select("root", "node"))
+        nearest = both.groupBy("node").agg(F.min("root").alias("nearest"))
+        nearest = nearest.select("node", F.least("node", "nearest").alias("nearest"))
+        # large star: each larger neighbour of a node moves to the node's smallest neighbour
+        large = (both.where("root > node").join(nearest, "node")
+                 .select(F.col("root").alias("node"), F.col("nearest").alias("root")).distinct())
+        # small star: a node and its smaller neighbours move to the smallest of them
+        least = large.groupBy("node").agg(F.min("root").alias("least"))
+        small = (large.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+                 .union(least).where("node <> root").distinct())
+        folder = run_folder(spark, "components")
+        small.write.parquet(folder)
+        edges = spark.read.schema(small.schema).parquet(folder)
+        before, state = state, edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("node").alias(from_col), F.col("root").alias("component")).union(
+                edges.select("root", "root").distinct())
 
 
-def connected_components(links: DataFrame, id_col: str, key_col: str, nodes: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, id_col: str, key_col: str, nodes: DataFrame) -> DataFrame:
     """(id, group_id, group_size): ``group_id`` is the smallest id in the component.
 
-    ``links`` holds (id, key) pairs with non-NULL keys; ``nodes`` holds every id, so
-    records without links form groups of one.
+    Records are linked when they share a key value (an e-mail, a name pair). ``links`` holds
+    (id, key) pairs, where NULL keys link nothing; ``nodes`` holds every id, so records
+    without links form groups of one. A key ties its records to the smallest of them, so a
+    key held by many records adds one link for each, not one for each pair.
     """
-    shared_folder(links.sparkSession)
-    edges = links.select(id_col, key_col).where(F.col(key_col).isNotNull()).distinct().checkpoint()
-    labels = nodes.select(id_col).distinct().withColumn("label", F.col(id_col)).checkpoint()
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, id_col).groupBy(key_col).agg(F.min("label").alias("klabel")))
-        pulled = (edges.join(key_label, key_col).groupBy(id_col).agg(F.min("klabel").alias("pulled")))
-        new = (labels.join(pulled, id_col, "left")
-               .select(id_col, F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                       (F.col("pulled") < F.col("label")).alias("_moved"))
-               .checkpoint())
-        settled = new.where(F.col("_moved")).isEmpty()
-        labels = new.drop("_moved")
-        if settled:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select(id_col, F.col("label").alias("group_id"), F.col("group_size").cast("long")))
+    keyed = links.select(id_col, key_col).where(F.col(key_col).isNotNull())
+    smallest = keyed.groupBy(key_col).agg(F.min(id_col).alias("other"))
+    groups = linked_components(keyed.join(smallest, key_col), id_col, "other")
+    labels = (nodes.select(id_col).distinct().join(groups, id_col, "left")
+              .select(id_col, F.coalesce("component", id_col).alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select(id_col, "group_id", F.col("group_size").cast("long"))
