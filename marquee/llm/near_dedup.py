@@ -8,10 +8,10 @@ register comparisons give a joint likelihood of the overlap; pairs that could re
 threshold are compared on their whole sets.
 
 Texts with equal sets are one node from the start. In a band's bucket, everyone is compared
-with a few leaders instead of with everyone. A bucket whose other members still belong to
-different groups goes on with more leaders, until no pair is left that could join two
-groups. So a bucket of thousands of near copies costs a few comparisons each, and no
-link between groups is left untried.
+with the most central member instead of with everyone, which joins nearly all that belong
+together. The links that are left are found by an exact rule: two sets that overlap enough share one of
+their rarest shingles. So a bucket of thousands of near copies costs a few comparisons each, and
+no link that could join two groups is left untried.
 """
 
 from __future__ import annotations
@@ -110,11 +110,10 @@ def _full_sets(shingle_words: int):
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches, "text"):
             keys, bounds = shingle_sets(data, offsets, shingle_words)
-            raw = keys.tobytes()
-            values = registers(keys, bounds)
             yield pa.record_batch({
-                "node": rows.column("node"), "sketch": pa.array([v.tobytes() for v in values], pa.binary()),
-                "shingles": pa.array([raw[8 * a:8 * b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())], pa.binary())})
+                "node": rows.column("node"), "central": rows.column("central"),
+                "sketch": pa.array([v.tobytes() for v in registers(keys, bounds)], pa.binary()),
+                "shingles": pa.ListArray.from_arrays(bounds.astype(np.int32), keys.view(np.int64))})
 
     return read
 
@@ -125,7 +124,7 @@ def _confirmed(percent: int):
             found = []
             for sketch, other_sketch, shingles, other_shingles in zip(*(batch.column(c) for c in (
                     "sketch", "other_sketch", "shingles", "other_shingles"))):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (shingles, other_shingles))
+                a, b = (np.asarray(x.values).view(np.uint64) for x in (shingles, other_shingles))
                 linked = 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
                 if linked:
                     x, y = (np.frombuffer(s.as_buffer(), np.uint16) for s in (sketch, other_sketch))
@@ -160,13 +159,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = sketches.where("node is not null").groupBy("node").agg(
         F.min("doc_key").alias("doc_key"), F.first("buckets").alias("buckets"))
     members = nodes.select("node", "doc_key", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    members = staged(members.join(shared, "bucket", "left_semi"), "sketch-buckets")
-    wanted = members.select("node", "doc_key").distinct()
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("others")).where("others > 1")
+    members = staged(members.join(shared, "bucket"), "sketch-buckets")
+    wanted = members.groupBy("node", "doc_key").agg(F.sum("others").alias("central"))
     sets = staged(texts.join(wanted, "doc_key").dropDuplicates(["doc_key"]).mapInArrow(
-        _full_sets(shingle_words), "node long, sketch binary, shingles binary"), "shingle-sets")
-
-    groups = _groups(members.select("bucket", "node", F.col("node").alias("component")), sets, percent)
+        _full_sets(shingle_words), "node long, central long, sketch binary, shingles array<long>"), "shingle-sets")
+
+    leaders = members.join(sets.select("node", "central"), "node").groupBy("bucket").agg(
+        F.max(F.struct("central", "node"))["node"].alias("other"))
+    links = _confirmed_links(members.join(leaders, "bucket").select("node", "other"), sets, percent)
+    groups = linked_components(links, "node", "other")
+    links = links.unionByName(_confirmed_links(_rare_pairs(sets, groups, percent), sets, percent))
+    groups = linked_components(links, "node", "other")
     placed = sketches.drop("buckets", "doc_key").join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     heads = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("head"))
@@ -175,27 +179,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return result.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.col("component_id").isNull()))
 
 
-def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of all nodes that have a link; ``members`` holds the buckets' nodes."""
-    links, leaders = None, 1
-    other = sets.select(*(F.col(c).alias(n) for c, n in (
-        ("node", "other"), ("sketch", "other_sketch"), ("shingles", "other_shingles"))))
-    while True:
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node")
-        first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders).drop("place")
-        pairs = (members.join(first.select("bucket", F.col("node").alias("other"), F.col("component").alias("theirs")), "bucket")
-                 .where("component <> theirs")
-                 .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct())
-        found = staged(pairs.join(sets, "node").join(other, "other")
-                       .select("node", "other", "sketch", "other_sketch", "shingles", "other_shingles")
-                       .mapInArrow(_confirmed(percent), "node long, other long"), "confirmed-links")
-        links = found if links is None else links.unionByName(found)
-        groups = linked_components(links, "node", "other")
-        rest = (members.join(first, ["bucket", "node"], "left_anti").drop("component").join(groups, "node", "left")
-                .select("bucket", "node", F.coalesce("component", "node").alias("component")))
-        open_buckets = (rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                        .where("least <> most"))
-        members = staged(rest.join(open_buckets, "bucket", "left_semi"), "open-buckets")
-        if members.isEmpty():
-            return groups
-        leaders *= 8
+def _confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (node, other) of ``pairs`` whose sets overlap enough."""
+    pairs = pairs.where("node <> other").select(
+        F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+    sets = sets.select("node", "sketch", "shingles")
+    others = sets.toDF("other", "other_sketch", "other_shingles")
+    return staged(pairs.join(sets, "node").join(others, "other").mapInArrow(
+        _confirmed(percent), "node long, other long"), "confirmed-links")
+
+
+def _rare_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(node, other): all pairs of different groups that can still overlap enough.
+
+    With the shingles of every set in one order, rarest first, sets that overlap enough share one among the
+    first few. What follows their first common one bounds the overlap.
+    """
+    placed = sets.join(groups, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.size("shingles").alias("size"), "shingles")
+    each = placed.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("component").alias("least"),
+                                         F.max("component").alias("most")).where("sets > 1")
+    own = Window.partitionBy("node")
+    # shingles that no other set has come first; they are counted, not listed
+    ranked = each.join(common, "shingle").withColumn(
+        "at", F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sets", "shingle")) - 1)
+    first = staged(ranked.where((F.col("at") <= F.col("size") * (100 - percent) / 100) & F.expr("least <> most"))
+                   .select("shingle", "node", "component", "size", (F.col("size") - F.col("at")).alias("ahead")), "rare-shingles")
+    others = first.toDF("shingle", "other", "other_component", "other_size", "other_ahead")
+    enough = (100 + percent) * F.least("ahead", "other_ahead") >= percent * (F.col("size") + F.col("other_size"))
+    return first.join(others, "shingle").where(F.expr("node < other and component <> other_component") & enough).select(
+        "node", "other")
