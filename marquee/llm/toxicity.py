@@ -199,18 +199,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return model
 
 
+def _chances(data: np.ndarray, offsets: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    if model.curve is None:
+        return np.full(len(offsets) - 1, model.prior)
+    return 1 / (1 + np.exp(-_summaries(data, offsets, model) @ model.curve))
+
+
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and ``score``, the probability that it is toxic. A NULL text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for rows, data, offsets in slices(batches, "text"):
-            chance = np.full(len(rows), model.prior)
-            if model.curve is not None:
-                chance = 1 / (1 + np.exp(-_summaries(data, offsets, model) @ model.curve))
-            yield pa.record_batch({"id": rows.column("id"), "score": chance})
+            yield pa.record_batch({"id": rows.column("id"), "score": _chances(data, offsets, shared.value)})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     return rows.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score stays below ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in slices(batches, text_col):
+            yield rows.filter(pa.array(_chances(data, offsets, shared.value) < threshold))
+
+    return docs.mapInArrow(sift, docs.schema)
