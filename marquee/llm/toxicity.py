@@ -110,14 +110,18 @@ def fit_words(toxic: list[str], counts: list[int], clean: list[str], landmarks:
     marks = toxic[:landmarks // 2]
     marks = marks + clean[:landmarks - len(marks)]
     word, place, weight = _kernel_rows(marks)
-    table = np.zeros((1 << TABLE_BITS, len(marks)), np.float32)
-    np.add.at(table, (place, word), weight)
+    # one row for each subsequence that a landmark has, and an empty one for all others
+    used, row = np.unique(place, return_inverse=True)
+    rows = np.full(1 << TABLE_BITS, len(used), np.int32)
+    rows[used] = np.arange(len(used))
+    table = np.zeros((len(used) + 1, len(marks)))
+    np.add.at(table, (row, word), weight)
 
     def against_marks(words: list[str]) -> np.ndarray:
         word, place, weight = _kernel_rows(words)
         out = np.zeros((len(words), len(marks)))
         for part in np.array_split(np.arange(len(word)), len(word) // 50_000 + 1):
-            np.add.at(out, word[part], table[place[part]] * weight[part, None])
+            np.add.at(out, word[part], table[rows[place[part]]] * weight[part, None])
         return out
 
     size, axes = np.linalg.eigh(against_marks(marks))
@@ -135,7 +139,7 @@ def fit_words(toxic: list[str], counts: list[int], clean: list[str], landmarks:
         plane -= step
         if np.abs(step).max() < 1e-8:
             break
-    return table @ (axes @ plane[:-1]).astype(np.float32), float(plane[-1])
+    return (table @ (axes @ plane[:-1])).astype(np.float32)[rows], float(plane[-1])
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
