@@ -120,7 +120,7 @@ def fit_words(toxic: list[str], counts: list[int], clean: list[str], landmarks:
     def against_marks(words: list[str]) -> np.ndarray:
         word, place, weight = _kernel_rows(words)
         out = np.zeros((len(words), len(marks)))
-        for part in np.array_split(np.arange(len(word)), len(word) // 50_000 + 1):
+        for part in np.array_split(np.arange(len(word)), len(word) // 4_000 + 1):
             np.add.at(out, word[part], table[rows[place[part]]] * weight[part, None])
         return out
 
@@ -134,8 +134,10 @@ def fit_words(toxic: list[str], counts: list[int], clean: list[str], landmarks:
     for _ in range(50):  # Newton steps on the squared hinge loss
         short = 1 - y * (x @ plane)
         a = short > 0
-        slope = softness * plane - x[a].T @ (share[a] * y[a] * short[a])
-        step = np.linalg.solve(softness * np.eye(len(plane)) + (x[a] * share[a, None]).T @ x[a], slope)
+        near = x[a]
+        slope = softness * plane - near.T @ (share[a] * y[a] * short[a])
+        near *= np.sqrt(share[a])[:, None]
+        step = np.linalg.solve(softness * np.eye(len(plane)) + near.T @ near, slope)
         plane -= step
         if np.abs(step).max() < 1e-8:
             break
