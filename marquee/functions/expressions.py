@@ -37,9 +37,8 @@ def normalised(c: str | Column) -> Column:
 
 
 def money(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
-    """Exact decimal money; doubles are rounded half away from zero to the scale first."""
-    return F.round(col(c).cast(f"decimal({precision + 4},{scale + 4})"), scale).cast(
-        f"decimal({precision},{scale})")
+    """Exact decimal money, rounded once, half away from zero."""
+    return col(c).cast(f"decimal({precision},{scale})")
 
 
 def round_half_up(c: str | Column, digits: int) -> Column:

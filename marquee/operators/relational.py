@@ -61,12 +61,6 @@ def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
     return df.withColumn(name, F.rank().over(w)).where(F.col(name) <= k)
 
 
-def attach_totals(df: DataFrame, group_by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the per-group total of ``value`` as ``name`` (aggregate, then join back)."""
-    totals = df.groupBy(*group_by).agg(F.sum(value).alias(name))
-    return df.join(totals, list(group_by), "inner")
-
-
 def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_num",
                 start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order, without a one-task window.
@@ -107,8 +101,11 @@ def number_within(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Col
                .checkpoint())
     runs = ordered.groupBy(*group_by, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.select(*group_by, "_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (ordered.join(offsets, [*group_by, "_pid"])
+    # null-safe, so that the rows without a group are numbered too
+    offsets = runs.select(*[F.col(g).alias(f"_g_{g}") for g in group_by], F.col("_pid").alias("_g__pid"), "_first",
+                          F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    same = [ordered[g].eqNullSafe(offsets[f"_g_{g}"]) for g in [*group_by, "_pid"]]
+    return (ordered.join(offsets, same).drop(*[f"_g_{g}" for g in [*group_by, "_pid"]])
             .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long"))
             .drop("_pid", "_mid", "_first", "_offset"))
 

@@ -45,14 +45,15 @@ def truncate_table(spark: SparkSession, qualified_name: str) -> DataFrame:
 
 
 def file_footprint(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, rows, files, bytes, size) of a file-based DataFrame, from the hidden
-    ``_metadata`` columns: rows are counted per file first, then per table."""
-    per_file = (df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
-                .groupBy("p", "s").agg(F.count(F.lit(1)).alias("n")))
-    return per_file.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("s").alias("bytes")).select(
-        F.lit(table_name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.col("files").cast("long").alias("files"), F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
-        readable_size(F.coalesce("bytes", F.lit(0))).alias("size"))
+    """(table_name, rows, files, bytes, size) of a file-based DataFrame; files without rows count too."""
+    paths = df.inputFiles()
+    # only names and lengths are read, not what the files hold
+    files = df.sparkSession.read.format("binaryFile").load(paths).select("length") if paths else df.sparkSession.range(0).select(
+        F.col("id").alias("length"))
+    sizes = files.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
+    rows = df.select(F.count(F.lit(1))).scalar()
+    return sizes.select(F.lit(table_name).alias("table_name"), rows.cast("long").alias("rows"), "files", "bytes",
+                        readable_size(F.col("bytes")).alias("size"))
 
 
 def footprint(tables: Mapping[str, DataFrame]) -> DataFrame:

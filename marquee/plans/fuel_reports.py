@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import normalised, ratio_percent
-from marquee.operators.relational import (as_of_lookup, latest_per_key, rank_within, running_balance,
+from marquee.operators.relational import (as_of_lookup, latest_per_key, running_balance,
                                           validity_intervals)
 from marquee.plans.fuel_loads import _FUEL_CLEAN_SQL, first_arrivals, valid_fuel_sales
 from marquee.sources.tables import Tables
@@ -193,7 +193,8 @@ def region_station_share(sales: DataFrame, stations: DataFrame) -> DataFrame:
                    .agg(F.sum("total_amount").cast("decimal(18,2)").alias("revenue"))
                    .join(stations.select("station_id", "station_name", "region_name"), "station_id"))
     totals = per_station.groupBy("year", "region_name").agg(F.sum("revenue").alias("_total"))
-    ranked = rank_within(per_station, ["year", "region_name"], [F.desc("revenue")], 1 << 30)
+    by_revenue = Window.partitionBy("year", "region_name").orderBy(F.desc("revenue"))
+    ranked = per_station.withColumn("rank", F.rank().over(by_revenue))
     return (ranked.join(totals, ["year", "region_name"])
             .select(F.col("year").cast("int").alias("year"), "region_name", "station_id", "station_name", "revenue",
                     ratio_percent("revenue", "_total", 4).cast("decimal(9,4)").alias("share"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from types import EllipsisType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -373,17 +374,17 @@ CURRENT_QUARTER_REVENUE_SQL = _genre_revenue_sql("2026-10-01", "2027-01-01")
 
 # ---------------------------------------------------------------- most_popular_by_country
 def most_popular_by_country(rentals: DataFrame, renters: DataFrame, inventory: DataFrame,
-                            films: DataFrame, countries: Sequence[str] | None = None,
+                            films: DataFrame, countries: Sequence[str] | EllipsisType = ...,
                             default_top: int = 3) -> DataFrame:
     """Per requested renter country, the film its renters rented most (lowest id on ties).
 
-    ``countries=None`` asks for the ``default_top`` most common countries, chosen inside
-    the plan; an empty list is an error.
+    Without ``countries``, the ``default_top`` most common ones are chosen inside the plan;
+    None or an empty list is an error.
     """
-    if countries is not None and len(countries) == 0:
+    if countries is not ... and not countries:
         raise ValueError("countries must name at least one country")
     people = renters.select("customer_id", "country").where(F.col("country").isNotNull())
-    if countries is None:
+    if countries is ...:
         wanted = (people.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
                   .orderBy(F.desc("_n"), "country").limit(default_top).select("country"))
         people = people.join(wanted, "country", "left_semi")

@@ -35,7 +35,8 @@ def top_customers_per_channel(orders: DataFrame, customer: DataFrame, k: int = 5
     totals = per_cust.groupBy("channel_desc").agg(F.sum("cust_amount").cast("decimal(20,2)").alias("channel_total"))
     top = rank_within(per_cust, ["channel_desc"], [F.desc("cust_amount")], k)
     share = ratio_percent("cust_amount", "channel_total", 4)
-    return (top.join(totals, "channel_desc")
+    totals = totals.withColumnRenamed("channel_desc", "_channel")
+    return (top.join(totals, F.col("channel_desc").eqNullSafe(F.col("_channel")))
             .join(customer.select(F.col("c_custkey").alias("cust_id"), F.col("c_name").alias("cust_name")), "cust_id")
             .orderBy("channel_desc", F.desc("cust_amount"), "cust_id")
             .select("channel_desc", "cust_id", "cust_name",
@@ -57,7 +58,7 @@ r AS (SELECT pc.*, rank() OVER (PARTITION BY channel_desc ORDER BY cust_amount D
 SELECT r.channel_desc, r.cust_id, c.c_name AS cust_name,
        format('{:,.2f}', ROUND(r.cust_amount, 2)::DOUBLE) AS amount_sold,
        format('{:.4f}', ((CAST(r.cust_amount * 100 AS HUGEINT) * 2000000 // CAST(t.total * 100 AS HUGEINT) + 1) // 2)::DOUBLE / 10000) || ' %' AS sales_percentage
-FROM r JOIN t ON t.channel_desc = r.channel_desc JOIN customer c ON c.c_custkey = r.cust_id
+FROM r JOIN t ON t.channel_desc IS NOT DISTINCT FROM r.channel_desc JOIN customer c ON c.c_custkey = r.cust_id
 WHERE r.rk <= 5
 """
 

@@ -95,8 +95,3 @@ def table_footprint_job(spark: SparkSession, root: str) -> DataFrame:
 
 COMPACT_TABLE_SQL = "SELECT * FROM rentals"
 TRUNCATE_TABLE_SQL = "SELECT * FROM rentals WHERE false"
-
-
-def table_rows_sql() -> str:
-    return "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, COUNT(*)::BIGINT AS rows FROM {t}" for t in PROJECT_TABLES)
-

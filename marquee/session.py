@@ -43,13 +43,9 @@ def build_session(master: str | None = None, app: str = "marquee",
 
 
 def apply_settings(spark: SparkSession) -> None:
-    """Apply the SQL settings to an existing session (runtime-modifiable ones only)."""
+    """Apply the SQL settings to an existing session."""
     for key, value in SESSION_SETTINGS.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            # a setting fixed when the session started keeps its value
-            pass
+        spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

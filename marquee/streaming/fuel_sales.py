@@ -59,8 +59,12 @@ def hourly_partials(sales: DataFrame) -> DataFrame:
 
 def run_fuel_sales_stream(spark: SparkSession, landing: str, stations: DataFrame, staff: DataFrame,
                           fuel_prices: DataFrame, out: str, checkpoint: str,
-                          resend_window_days: int = 14, max_files_per_trigger: int | None = None) -> None:
-    """Process every feed file now in ``landing`` and stop (rerun to continue)."""
+                          resend_window_days: int | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Process every feed file now in ``landing`` and stop (rerun to continue).
+
+    A sale that was seen before is dropped, however old it is. Where resends are known to arrive within
+    ``resend_window_days``, naming them spares the look-up older ids.
+    """
     reader = spark.readStream.schema(SCHEMAS["fuel_sales"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -73,9 +77,10 @@ def run_fuel_sales_stream(spark: SparkSession, landing: str, stations: DataFrame
         if oldest is None:
             firsts.unpersist()
             return
-        horizon = (oldest - dt.timedelta(days=resend_window_days)).date()
-        seen = (read_batches(spark, seen_path, SEEN_SCHEMA)
-                .where((F.col("received_day") >= F.lit(horizon)) & (F.col("batch_id") < batch_id)))
+        seen = read_batches(spark, seen_path, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
+        if resend_window_days is not None:
+            horizon = (oldest - dt.timedelta(days=resend_window_days)).date()
+            seen = seen.where(F.col("received_day") >= F.lit(horizon))
         repeats = seen.join(firsts.select("sale_id"), "sale_id", "left_semi").select("sale_id")
         new = firsts.join(repeats, "sale_id", "left_anti")
         annotated = annotate_sales(new, stations, staff, fuel_prices).persist()

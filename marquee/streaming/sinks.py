@@ -21,7 +21,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """All rows written by ``write_batch`` under ``path`` (empty, with ``schema``, if none)."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
