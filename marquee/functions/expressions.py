@@ -41,11 +41,6 @@ def money(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
     return col(c).cast(f"decimal({precision},{scale})")
 
 
-def round_half_up(c: str | Column, digits: int) -> Column:
-    """Round half away from zero (``F.round`` on decimals does exactly that)."""
-    return F.round(col(c), digits)
-
-
 def grouped_number(c: str | Column, digits: int) -> Column:
     """Unpadded text with comma thousands separators, e.g. ``1,234.50``.
 

@@ -198,10 +198,6 @@ SELECT sale_id, received_at, failed, len(list_filter(failed, lambda x: x <> 'tot
 
 
 # ---------------------------------------------------------------- fuel_sale_requests
-REQUEST_COLUMNS = ["request_id", "station_name", "fuel_name", "employee_first", "employee_last",
-                   "loyalty_card", "sale_timestamp", "quantity_l", "price_per_litre", "payment_method"]
-
-
 def _unique_match(lookup: DataFrame, key_cols: list[str], value: str, alias: str) -> DataFrame:
     """Per key: the value when exactly one lookup row matches, and how many matched."""
     return (lookup.groupBy(*key_cols)
@@ -212,8 +208,9 @@ def record_sale_requests(requests: DataFrame, stations: DataFrame, fuel_prices:
                          staff: DataFrame, known_cards: DataFrame, existing_sales: DataFrame) -> DataFrame:
     """Resolve sales given by names, in order: station, fuel, active employee at that
     station, optional loyalty card (exact). The first failing lookup rejects the request
-    with a message; an ambiguous name is a failure too. Accepted requests get new sale ids
-    after the largest existing one and a recomputed total.
+    with a message; an ambiguous name is a failure too, and so are litres or prices that aren't above
+    zero and unknown payment methods. Accepted requests get new sale ids after the largest existing
+    one and a recomputed total; with their details they are complete sales.
     """
     st = _unique_match(stations.select(normalised("station_name").alias("_sk"), "station_id"),
                        ["_sk"], "station_id", "_station")
@@ -232,30 +229,30 @@ def record_sale_requests(requests: DataFrame, stations: DataFrame, fuel_prices:
          .join(emp, ["_ef", "_el", "_station"], "left")
          .withColumn("_emp", F.when(F.col("_emp_n") == 1, F.col("_emp")))
          .join(cards, F.col("loyalty_card") == F.col("_card"), "left"))
-    err = (F.when(F.col("_station").isNull(), F.format_string('Station "%s" not found.', F.col("station_name")))
-           .when(F.col("_canon").isNull(), F.format_string('Fuel type "%s" not found.', F.col("fuel_name")))
-           .when(F.col("_emp").isNull(), F.format_string('Active employee "%s %s" not found at station "%s".',
-                                                          F.col("employee_first"), F.col("employee_last"),
-                                                          F.col("station_name")))
+    names = F.concat_ws(" ", "employee_first", "employee_last")
+    err = (F.when(F.col("_station").isNull(), F.concat(F.lit("unknown station: "), F.coalesce("station_name", F.lit("none given"))))
+           .when(F.col("_canon").isNull(), F.concat(F.lit("unknown fuel: "), F.coalesce("fuel_name", F.lit("none given"))))
+           .when(F.col("_emp").isNull(), F.concat(F.lit("nobody of that name works there: "), names))
            .when(F.col("loyalty_card").isNotNull() & F.col("_card").isNull(),
-                 F.format_string('Customer with loyalty card "%s" not found.', F.col("loyalty_card"))))
+                 F.concat(F.lit("unregistered card: "), F.col("loyalty_card")))
+           .when(~F.coalesce(F.col("quantity_l") > 0, F.lit(False)), "litres must be above zero")
+           .when(~F.coalesce(F.col("price_per_litre") > 0, F.lit(False)), "the price must be above zero")
+           .when(~F.coalesce(F.col("payment_method").isin(list(PAYMENT_METHODS)), F.lit(False)), "unknown payment method"))
     checked = r.withColumn("error", err)
     accepted = checked.where(F.col("error").isNull())
     base = existing_sales.select(F.max("sale_id")).scalar()
     numbered = number_new_ids(accepted, [F.col("request_id")], "sale_id", base)
     total = derived_total().cast("decimal(10,2)")
+    details = ["loyalty_card", "sale_timestamp", "quantity_l", "price_per_litre", "payment_method"]
     ok = numbered.select(
         "request_id", F.lit("recorded").alias("status"), "sale_id",
         F.col("_station").alias("station_id"), F.col("_canon").alias("fuel_type"), F.col("_emp").alias("employee_id"),
-        total.alias("total_amount"),
-        F.format_string('SUCCESS: sale_id = %s | station = "%s" | fuel = "%s" | litres = %s | total = %s GEL | method = "%s".',
-                        F.col("sale_id"), F.col("station_name"), F.col("fuel_name"), F.col("quantity_l"), total,
-                        F.col("payment_method")).alias("message"))
+        total.alias("total_amount"), *details, F.lit("recorded").alias("message"))
     bad = checked.where(F.col("error").isNotNull()).select(
         "request_id", F.lit("rejected").alias("status"), F.lit(None).cast("bigint").alias("sale_id"),
         F.lit(None).cast("int").alias("station_id"), F.lit(None).cast("string").alias("fuel_type"),
         F.lit(None).cast("int").alias("employee_id"), F.lit(None).cast("decimal(10,2)").alias("total_amount"),
-        F.col("error").alias("message"))
+        *details, F.col("error").alias("message"))
     return ok.unionByName(bad)
 
 
@@ -272,8 +269,8 @@ PATCHABLE_COLUMNS = {
 def apply_sale_patches(sales: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply text patches (patch_id, sale_id, column_name, text_value) to sales.
 
-    A patch is rejected when its column is not editable, its sale is unknown, or its text
-    does not cast to the column's type. For each sale and column the patch with the
+    A patch is rejected when its column is not editable, its sale is unknown, its text is missing or
+    does not cast to the column's type, or the value breaks a rule for sales. For each sale and column the patch with the
     greatest patch_id wins. The total is recomputed for patched sales. Returns
     (new sales table, one outcome row per patch with a message).
     """
@@ -283,21 +280,19 @@ def apply_sale_patches(sales: DataFrame, patches: DataFrame) -> tuple[DataFrame,
         cast = F.col("text_value").try_cast(dtype).cast("string")
         typed = (F.when(F.col("column_name") == name, cast) if typed is None
                  else typed.when(F.col("column_name") == name, cast))
-    allowed = ", ".join(PATCHABLE_COLUMNS)
-    err = (F.when(~F.col("column_name").isin(list(PATCHABLE_COLUMNS)) | F.col("column_name").isNull(),
-                  F.format_string('Column "%s" is not updatable via this function. Allowed columns: %s',
-                                  F.col("column_name"), F.lit(allowed)))
-           .when(F.col("_known").isNull(), F.format_string("No fuel_sale found with sale_id = %s", F.col("sale_id")))
-           .when(F.col("text_value").isNotNull() & F.col("_typed").isNull(),
-                 F.format_string('Value "%s" does not fit column "%s".', F.col("text_value"), F.col("column_name"))))
+    out_of_range = (F.when(F.col("column_name") == "payment_method", ~F.col("_typed").isin(list(PAYMENT_METHODS)))
+                    .when(F.col("column_name").isin("quantity_l", "price_per_litre"), F.col("_typed").try_cast("double") <= 0))
+    err = (F.when(~F.coalesce(F.col("column_name").isin(list(PATCHABLE_COLUMNS)), F.lit(False)),
+                  F.concat(F.lit("this column stays as it is; these may change: "), F.lit(", ".join(PATCHABLE_COLUMNS))))
+           .when(F.col("_known").isNull(), "there is no such sale")
+           .when(F.col("_typed").isNull(), "the value is missing or of another type")
+           .when(out_of_range, "the value breaks a rule for sales"))
     p = (patches.join(known, F.col("sale_id") == F.col("_known"), "left")
          .withColumn("_typed", typed).withColumn("error", err))
     outcome = p.select(
         "patch_id", "sale_id", "column_name", "text_value",
         F.when(F.col("error").isNull(), "applied").otherwise("rejected").alias("status"),
-        F.coalesce(F.col("error"), F.format_string('SUCCESS: sale_id %s - column "%s" updated to "%s".',
-                                                   F.col("sale_id"), F.col("column_name"), F.col("text_value")))
-        .alias("message"))
+        F.coalesce("error", F.lit("applied")).alias("message"))
     last = (p.where(F.col("error").isNull())
             .withColumn("_c", F.concat(F.lit("_p_"), F.col("column_name")))
             .groupBy(F.col("sale_id").alias("_sid"))

@@ -218,10 +218,11 @@ def test_sale_requests_resolve_in_order(spark, sf_small):
     names = {n.station_name for n in t.stations.where(F.lower(F.trim("station_name")) ==
                                                       st.station_name.strip().lower()).collect()}
     if len(names) == 1:
-        assert out[1].status == "recorded" and out[1].message.startswith("SUCCESS")
-        assert out[3].message.startswith("Fuel type") and out[4].message.startswith("Active employee")
-        assert out[5].message.startswith("Customer with loyalty card")
-    assert out[2].message == 'Station "No Such Station" not found.'
+        assert out[1].status == "recorded" and out[1].message == "recorded"
+        assert out[3].message == "unknown fuel: Kerosene"
+        assert out[4].message == "nobody of that name works there: Nobody Here"
+        assert out[5].message == "unregistered card: LCD-0000000000"
+    assert out[2].message == "unknown station: No Such Station"
 
 
 def test_compact_truncate_and_footprint(spark, sf_small):

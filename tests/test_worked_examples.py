@@ -12,15 +12,13 @@ UTC = dt.timezone.utc
 
 
 def test_latest_quarter_summary_worked_example(spark):
-    cities = {1: "Zugdidi", 2: "Kutaisi", 3: "Telavi", 4: "Gori"}
+    cities = {1: "Northby", 2: "Eastham"}
     stations = spark.createDataFrame(
         [(i, f"Station {c}", "addr", c, "West", "+995", "Active", dt.date(2015, 1, 1)) for i, c in cities.items()],
         SCHEMAS["stations"])
-    q2 = [(1, "Diesel", "55", "2.650", "Card"), (2, "Regular 92", "48", "2.440", "Cash"),
-          (1, "Regular 92", "43", "2.450", "Cash"), (3, "Regular 92", "42", "2.460", "Cash"),
-          (4, "Regular 92", "40", "2.450", "Cash"), (2, "Premium 95", "30", "2.740", "Loyalty"),
-          (1, "Premium 95", "27", "2.750", "Loyalty"), (4, "Premium 95", "26", "2.750", "Mobile"),
-          (3, "Premium 95", "24", "2.760", "Loyalty")]
+    # 10 * 2.000 + 30 * 1.000, 8 * 2.500 and 100 * 1.500
+    q2 = [(1, "LPG", "10", "2.000", "Card"), (1, "LPG", "30", "1.000", "Cash"), (2, "LPG", "8", "2.500", "Mobile"),
+          (2, "Super 98", "100", "1.500", "Card")]
     rows = [(i + 1, st, fuel, 1, None, dt.datetime(2026, 4, 2 + i, 10, tzinfo=UTC), Decimal(q), Decimal(p),
              (Decimal(q) * Decimal(p)).quantize(Decimal("0.01")), m) for i, (st, fuel, q, p, m) in enumerate(q2)]
     rows.append((99, 1, "Diesel", 1, None, dt.datetime(2026, 3, 31, 23, 59, tzinfo=UTC), Decimal("10"),
@@ -29,12 +27,13 @@ def test_latest_quarter_summary_worked_example(spark):
                                         "loyalty_card string, sale_timestamp timestamp, quantity_l decimal(8,3), "
                                         "price_per_litre decimal(6,3), total_amount decimal(10,2), payment_method string")
     got = fuel_reports.latest_quarter_summary(sales, stations).collect()
-    assert len(got) == 9
+    assert len(got) == 3
     assert {(r.quarter_start, r.quarter_end) for r in got} == {(dt.date(2026, 4, 1), dt.date(2026, 6, 30))}
-    assert sum(r.total_revenue for r in got) == Decimal("863.73")
+    assert sum(r.total_revenue for r in got) == Decimal("220.00")
     top = got[0]
     assert (top.city, top.fuel_type, top.total_litres, top.avg_price_per_litre, top.total_revenue, top.card_sales) == \
-        ("Zugdidi", "Diesel", Decimal("55.00"), Decimal("2.650"), Decimal("145.75"), 1)
+        ("Eastham", "Super 98", Decimal("100.00"), Decimal("1.500"), Decimal("150.00"), 1)
+    assert (got[1].total_litres, got[1].avg_price_per_litre, got[1].total_revenue) == (Decimal("40.00"), Decimal("1.500"), Decimal("50.00"))
     assert [r.total_revenue for r in got] == sorted((r.total_revenue for r in got), reverse=True)
 
 
@@ -151,6 +150,6 @@ def test_sale_request_rejects_inactive_or_other_station_staff(spark):
     existing = spark.createDataFrame([(500,)], "sale_id bigint")
     got = {r.request_id: r for r in
            fuel_loads.record_sale_requests(requests, stations, prices, staff, cards, existing).collect()}
-    assert got[1].status == "rejected" and got[1].message == 'Active employee "ann lee" not found at station "north".'
+    assert got[1].status == "rejected" and got[1].message == "nobody of that name works there: ann lee"
     assert got[2].status == "rejected"
     assert (got[3].status, got[3].sale_id, got[3].total_amount) == ("recorded", 501, Decimal("25.00"))
