@@ -55,6 +55,20 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("loyalty_card", S), ("sale_timestamp", TS), ("received_at", TS),
                           ("quantity_l", dec(8, 3)), ("price_per_litre", dec(6, 3)),
                           ("total_amount", dec(10, 2)), ("payment_method", S)),
+    "tanks": _schema(("tank_id", L), ("station_id", I), ("fuel_type", S), ("capacity_l", dec(10, 2)),
+                     ("opening_stock_l", dec(10, 2))),
+    "deliveries": _schema(("delivery_id", L), ("station_id", I), ("fuel_type", S), ("supplier_name", S),
+                          ("delivered_at", TS), ("quantity_l", dec(10, 2)), ("unit_cost", dec(6, 3))),
+    # what counters and stations asked for; each kind of request fills its own columns
+    "requests": _schema(("request_id", L), ("kind", S), ("title", S), ("store_id", I), ("customer_id", L),
+                        ("staff_id", I), ("rental_date", NTZ), ("return_date", NTZ), ("station_name", S),
+                        ("fuel_name", S), ("employee_first", S), ("employee_last", S), ("loyalty_card", S),
+                        ("sale_timestamp", TS), ("quantity_l", dec(8, 3)), ("price_per_litre", dec(6, 3)),
+                        ("payment_method", S), ("sale_id", L), ("column_name", S), ("text_value", S)),
+    # statements run on the database: declared columns, memberships, grants and revokes
+    "ddl_log": _schema(("entry_id", L), ("action", S), ("role_name", S), ("group_role", S), ("table_name", S),
+                       ("privilege", S), ("namespace", S), ("column_name", S), ("declared_type", S),
+                       ("description", S)),
     # sales history (star schema)
     "region": _schema(("r_regionkey", I), ("r_name", S)),
     "nation": _schema(("n_nationkey", I), ("n_name", S), ("n_regionkey", I)),
