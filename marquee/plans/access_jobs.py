@@ -1,6 +1,6 @@
 """Reader-facing extracts and audits over the rental and staff tables: one renter's own
 rows, principal names, a column-restricted staff view, shared or bare password hashes,
-renter identity groups and film search terms."""
+renter identity groups, film search terms and every role's table privileges."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import normalised, search_terms
-from marquee.operators.access import (columns_for, credential_audit, principal_name, principal_subject,
-                                      resolve_principals, rows_for)
+from marquee.operators.access import (columns_for, credential_audit, effective_privileges, principal_name,
+                                      principal_subject, resolve_principals, rows_for)
 from marquee.operators.components import connected_components
+from marquee.operators.relational import latest_per_key
 from marquee.sources.tables import Tables
 
 STAFF_READER_COLUMNS = ["staff_id", "first_name", "last_name", "store_id", "station_id", "role_name"]
@@ -131,3 +132,15 @@ SELECT film_id,
          lambda w: w NOT IN ('a', 'an', 'and', 'the', 'of', 'in', 'on', 'to', 'is', 'for', 'with')))) AS terms
 FROM films
 """
+
+
+# ---------------------------------------------------------------- effective_privileges
+def effective_privileges_job(spark: SparkSession, root: str) -> DataFrame:
+    """Review of who may do what, from the log of grants, revokes and memberships. The last statement about a role's
+    privilege on a table decides, so what was granted again after a revoke is held."""
+    log = Tables(spark, root).ddl_log
+    keys = ["role_name", "table_name", "privilege"]
+    last = (latest_per_key(log.where(F.col("action").isin("GRANT", "REVOKE")).select(*keys, "entry_id", "action"),
+                           keys, ["entry_id"]).withColumnRenamed("role_name", "role"))
+    members = log.where(F.col("action") == "MEMBER").select(F.col("role_name").alias("member"), "group_role")
+    return effective_privileges(last.where(F.col("action") == "GRANT"), last.where(F.col("action") == "REVOKE"), members)

@@ -206,8 +206,8 @@ def _unique_match(lookup: DataFrame, key_cols: list[str], value: str, alias: str
 
 def record_sale_requests(requests: DataFrame, stations: DataFrame, fuel_prices: DataFrame,
                          staff: DataFrame, known_cards: DataFrame, existing_sales: DataFrame) -> DataFrame:
-    """Resolve sales given by names, in order: station, fuel, active employee at that
-    station, optional loyalty card (exact). The first failing lookup rejects the request
+    """Resolve sales given by names, in order: station, fuel (one on the station's price list), active employee at
+    that station, optional loyalty card (exact). The first failing lookup rejects the request
     with a message; an ambiguous name is a failure too, and so are litres or prices that aren't above
     zero and unknown payment methods. Accepted requests get new sale ids after the largest existing
     one and a recomputed total; with their details they are complete sales.
@@ -220,18 +220,21 @@ def record_sale_requests(requests: DataFrame, stations: DataFrame, fuel_prices:
                                 F.col("station_id").alias("_station"), "staff_id"),
                         ["_ef", "_el", "_station"], "staff_id", "_emp")
     cards = known_cards.select(F.col("loyalty_card").alias("_card")).distinct()
+    sold = fuel_prices.select(F.col("station_id").alias("_station"), normalised("fuel_type").alias("_fk"),
+                              F.lit(True).alias("_sold")).distinct()
     r = (requests.withColumn("_sk", normalised("station_name"))
          .withColumn("_fk", normalised("fuel_name"))
          .withColumn("_ef", normalised("employee_first")).withColumn("_el", normalised("employee_last"))
          .join(st, "_sk", "left")
          .withColumn("_station", F.when(F.col("_station_n") == 1, F.col("_station")))
-         .join(fu, "_fk", "left")
+         .join(fu, "_fk", "left").join(sold, ["_station", "_fk"], "left")
          .join(emp, ["_ef", "_el", "_station"], "left")
          .withColumn("_emp", F.when(F.col("_emp_n") == 1, F.col("_emp")))
          .join(cards, F.col("loyalty_card") == F.col("_card"), "left"))
     names = F.concat_ws(" ", "employee_first", "employee_last")
     err = (F.when(F.col("_station").isNull(), F.concat(F.lit("unknown station: "), F.coalesce("station_name", F.lit("none given"))))
            .when(F.col("_canon").isNull(), F.concat(F.lit("unknown fuel: "), F.coalesce("fuel_name", F.lit("none given"))))
+           .when(F.col("_sold").isNull(), F.concat(F.lit("not sold at this station: "), F.col("_canon")))
            .when(F.col("_emp").isNull(), F.concat(F.lit("nobody of that name works there: "), names))
            .when(F.col("loyalty_card").isNotNull() & F.col("_card").isNull(),
                  F.concat(F.lit("unregistered card: "), F.col("loyalty_card")))
@@ -256,6 +259,23 @@ def record_sale_requests(requests: DataFrame, stations: DataFrame, fuel_prices:
     return ok.unionByName(bad)
 
 
+def fuel_sale_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Record the sales that stations gave by name, with the cards of enrolled members: write the new sales and
+    each request's outcome to a new folder, and return the outcomes."""
+    t, out = Tables(spark, root), run_folder(spark, "fuel_sale_requests")
+    members = t.requests.where((F.col("kind") == "member") & F.col("loyalty_card").isNotNull())
+    given = t.requests.where(F.col("kind") == "sale").select(
+        "request_id", "station_name", "fuel_name", "employee_first", "employee_last", "loyalty_card", "sale_timestamp",
+        "quantity_l", "price_per_litre", "payment_method")
+    (record_sale_requests(given, t.stations, t.fuel_prices, t.staff, members, t.fuel_sales)
+     .write.parquet(f"{out}/outcomes"))
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    (outcomes.where(F.col("status") == "recorded")
+     .select("sale_id", "station_id", "fuel_type", "employee_id", "loyalty_card", "sale_timestamp", "quantity_l",
+             "price_per_litre", "total_amount", "payment_method").write.parquet(f"{out}/sales"))
+    return outcomes
+
+
 # ---------------------------------------------------------------- sale_patches
 # columns a patch may change, with the type its text is cast to
 PATCHABLE_COLUMNS = {
@@ -277,7 +297,7 @@ def apply_sale_patches(sales: DataFrame, patches: DataFrame) -> tuple[DataFrame,
     known = sales.select(F.col("sale_id").alias("_known")).distinct()
     typed = None
     for name, dtype in PATCHABLE_COLUMNS.items():
-        cast = F.col("text_value").try_cast(dtype).cast("string")
+        cast = F.trim("text_value").try_cast(dtype).cast("string")
         typed = (F.when(F.col("column_name") == name, cast) if typed is None
                  else typed.when(F.col("column_name") == name, cast))
     out_of_range = (F.when(F.col("column_name") == "payment_method", ~F.col("_typed").isin(list(PAYMENT_METHODS)))
@@ -309,3 +329,15 @@ def apply_sale_patches(sales: DataFrame, patches: DataFrame) -> tuple[DataFrame,
     out = patched.select(*cols)
     out = out.withColumn("total_amount", derived_total().try_cast("decimal(10,2)")).select(*sales.columns)
     return out, outcome
+
+
+def sale_patches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the corrections asked for to the valid sales: write the corrected sales and each correction's outcome
+    to a new folder, and return the outcomes."""
+    t, out = Tables(spark, root), run_folder(spark, "sale_patches")
+    patches = t.requests.where(F.col("kind") == "change").select(
+        F.col("request_id").alias("patch_id"), "sale_id", "column_name", "text_value")
+    sales, outcomes = apply_sale_patches(valid_fuel_sales(t), patches)
+    sales.write.parquet(f"{out}/sales")
+    outcomes.write.parquet(f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes")

@@ -331,7 +331,7 @@ def stock_balance(sales: DataFrame, deliveries: DataFrame, tanks: DataFrame) ->
     outs = sales.select("station_id", "fuel_type", F.col("sale_timestamp").alias("moment"),
                         F.lit("sale").alias("move"), F.lit(1).alias("_kind"), "sale_id",
                         (-F.col("quantity_l")).cast("decimal(18,3)").alias("change_l"))
-    moves = ins.unionByName(outs).withColumn("_tie", F.struct("_kind", F.coalesce("sale_id", F.lit(-1))))
+    moves = ins.unionByName(outs).withColumn("_tie", F.struct("_kind", F.coalesce("sale_id", F.lit(-1)), "change_l"))
     bal = running_balance(moves, ["station_id", "fuel_type"], "moment", "_tie", "change_l", "_moved", bucket="hour")
     return (bal.join(tanks, ["station_id", "fuel_type"])
             .withColumn("stock_l", (F.col("opening_l") + F.col("_moved")).cast("decimal(18,3)"))
@@ -339,6 +339,18 @@ def stock_balance(sales: DataFrame, deliveries: DataFrame, tanks: DataFrame) ->
                     ((F.col("stock_l") < 0) | (F.col("stock_l") > F.col("capacity_l"))).alias("out_of_bounds")))
 
 
+def stock_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    """The balance of each station's fuels over all tanks that hold them, from valid sales and the deliveries that
+    brought something. Fuel names are trimmed and lower-cased; what has no tank is listed by check_stocked_fuels."""
+    t = Tables(spark, root)
+    fuel = normalised("fuel_type")
+    tanks = (t.tanks.groupBy("station_id", fuel.alias("fuel_type"))
+             .agg(F.sum("capacity_l").cast("decimal(18,3)").alias("capacity_l"),
+                  F.coalesce(F.sum("opening_stock_l"), F.lit(0)).cast("decimal(18,3)").alias("opening_l")))
+    return stock_balance(valid_fuel_sales(t).withColumn("fuel_type", fuel),
+                         t.deliveries.where(F.col("quantity_l") > 0).withColumn("fuel_type", fuel), tanks)
+
+
 # ---------------------------------------------------------------- fuel_promotion_uptake
 def promotion_uptake(sales: DataFrame, fuel_prices: DataFrame) -> DataFrame:
     """Per station and UTC month: valid sales, litres, litres sold while a promotion was in

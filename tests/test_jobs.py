@@ -161,17 +161,18 @@ def test_checkout_second_run_inserts_nothing(spark, sf_small):
     when = dt.datetime(2026, 12, 31, 10, 0)
     req = (t.films.orderBy("film_id").limit(5).select(F.col("film_id").alias("request_id"), "title")
            .withColumn("customer_id", F.lit(1).cast("bigint")).withColumn("staff_id", F.lit(1))
+           .withColumn("store_id", F.lit(None).cast("int"))
            .withColumn("rental_date", F.lit(when).cast("timestamp_ntz"))
            .withColumn("return_date", F.lit(None).cast("timestamp_ntz")))
     outcome, new_rentals, new_payments = rental_loads.checkout(req, t.films, t.inventory, t.rentals, t.renters,
-                                                               t.payments)
+                                                               t.payments, t.staff)
     rented = outcome.where("status = 'rented'").collect()
     pays = new_payments.collect()
     assert len(pays) == len(rented)
     assert all(p.payment_date == when + dt.timedelta(minutes=30) for p in pays)
     rentals2 = t.rentals.unionByName(new_rentals)
     again, more, _ = rental_loads.checkout(req, t.films, t.inventory, rentals2, t.renters,
-                                           t.payments.unionByName(new_payments))
+                                           t.payments.unionByName(new_payments), t.staff)
     assert more.count() == 0
     assert {r.request_id for r in again.where("status = 'already_rented'").collect()} == {r.request_id for r in rented}
 

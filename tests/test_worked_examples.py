@@ -138,11 +138,15 @@ def test_sale_request_rejects_inactive_or_other_station_staff(spark):
                                     dt.datetime(2020, 1, 1)),
                                    (12, "Bob", "Kim", None, None, 2, "Cashier", True, dt.date(2015, 1, 1), "bob", None,
                                     dt.datetime(2020, 1, 1))], SCHEMAS["staff"])
-    prices = spark.createDataFrame([(1, 1, "Diesel", Decimal("2.500"), None, t)], SCHEMAS["fuel_prices"])
+    prices = spark.createDataFrame([(1, 1, "Diesel", Decimal("2.500"), None, t), (2, 2, "Diesel", Decimal("2.500"), None, t),
+                                    (3, 1, "LPG", Decimal("1.500"), None, t)], SCHEMAS["fuel_prices"])
     requests = spark.createDataFrame(
         [(1, "north", "DIESEL", "ann", "lee", None, t, Decimal("10.000"), Decimal("2.500"), "Cash"),
          (2, "North", "Diesel", "Bob", "Kim", None, t, Decimal("10.000"), Decimal("2.500"), "Cash"),
-         (3, "South", "Diesel", "Bob", "Kim", None, t, Decimal("10.000"), Decimal("2.500"), "Cash")],
+         (3, "South", "Diesel", "Bob", "Kim", None, t, Decimal("10.000"), Decimal("2.500"), "Cash"),
+         (4, "South", "LPG", "Bob", "Kim", None, t, Decimal("10.000"), Decimal("2.500"), "Cash"),
+         (5, "South", "Diesel", "Bob", "Kim", None, t, Decimal("-1.000"), Decimal("2.500"), "Cash"),
+         (6, "South", "Diesel", "Bob", "Kim", None, t, Decimal("1.000"), Decimal("2.500"), "Voucher")],
         "request_id int, station_name string, fuel_name string, employee_first string, employee_last string, "
         "loyalty_card string, sale_timestamp timestamp, quantity_l decimal(8,3), price_per_litre decimal(6,3), "
         "payment_method string")
@@ -152,4 +156,6 @@ def test_sale_request_rejects_inactive_or_other_station_staff(spark):
            fuel_loads.record_sale_requests(requests, stations, prices, staff, cards, existing).collect()}
     assert got[1].status == "rejected" and got[1].message == "nobody of that name works there: ann lee"
     assert got[2].status == "rejected"
+    assert [got[i].message for i in (4, 5, 6)] == ["not sold at this station: LPG", "litres must be above zero",
+                                                   "unknown payment method"]
     assert (got[3].status, got[3].sale_id, got[3].total_amount) == ("recorded", 501, Decimal("25.00"))
