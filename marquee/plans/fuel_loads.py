@@ -98,12 +98,12 @@ def valid_fuel_sales(t: Tables) -> DataFrame:
 def load_fuel_sales(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     """Write valid sales to ``out/sales`` and rejects to ``out/rejected``; return the sales.
 
-    The checked rows are persisted so that both writes read the feed once."""
-    checked = checked_fuel_sales(t.fuel_sales, t.stations, t.staff, t.fuel_prices).persist()
+    The checked rows are written once and read back for both, so a lost executor costs no second check."""
+    checked_fuel_sales(t.fuel_sales, t.stations, t.staff, t.fuel_prices).write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
     valid, rejected = split_checked(checked, t.fuel_sales.columns)
     valid.write.mode("overwrite").parquet(f"{out}/sales")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    checked.unpersist()
     return spark.read.parquet(f"{out}/sales")
 
 
@@ -162,14 +162,14 @@ def validate_fuel_sales(fuel_sales: DataFrame, stations: DataFrame, staff: DataF
 
 def validate_fuel_sales_to(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     """Write valid rows, rejected rows with their rules, the per-row verdicts and a count
-    per rule; the checked rows are persisted so the feed is read once."""
-    rows = validated_rows(t.fuel_sales, t.stations, t.staff, t.fuel_prices).persist()
+    per rule; the annotated rows are written once and read back for the others."""
+    validated_rows(t.fuel_sales, t.stations, t.staff, t.fuel_prices).write.mode("overwrite").parquet(f"{out}/annotated")
+    rows = spark.read.parquet(f"{out}/annotated")
     rows.select("sale_id", "received_at", "failed", "valid").write.mode("overwrite").parquet(f"{out}/checked")
     rows.where("valid").drop("failed", "valid").write.mode("overwrite").parquet(f"{out}/valid")
     rows.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{out}/rejected")
     (rows.select(F.explode("failed").alias("rule")).groupBy("rule").count()
      .write.mode("overwrite").parquet(f"{out}/rule_counts"))
-    rows.unpersist()
     return spark.read.parquet(f"{out}/checked")
 
 

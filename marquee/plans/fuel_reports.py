@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import normalised, ratio_percent
 from marquee.operators.relational import (as_of_lookup, latest_per_key, running_balance,
                                           validity_intervals)
 from marquee.plans.fuel_loads import _FUEL_CLEAN_SQL, first_arrivals, valid_fuel_sales
+from marquee.session import shared_folder
 from marquee.sources.tables import Tables
 
 
@@ -33,9 +34,8 @@ def _utc(value: str | dt.datetime) -> F.Column:
 def latest_quarter_summary(sales: DataFrame, stations: DataFrame) -> DataFrame:
     """Per region, station, city and fuel: sales of the UTC quarter holding the newest sale.
 
-    One pass over the sales: totals per (quarter, station, fuel) are aggregated first; the
-    latest quarter is then picked by a window over that small aggregate (stations x fuels
-    x quarters rows), and station names are joined last.
+    One pass over the sales: totals per (quarter, station, fuel) are aggregated first and kept in a checkpoint;
+    the latest quarter is picked from them, and station names are joined last.
     """
     methods = ("Cash", "Card", "Mobile", "Loyalty")
     ratio = F.col("total_amount") / F.col("quantity_l")
@@ -44,8 +44,9 @@ def latest_quarter_summary(sales: DataFrame, stations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sale_count"), F.sum("quantity_l").alias("litres"),
         F.sum("total_amount").alias("revenue"), F.sum(ratio).alias("price_sum"), F.count(ratio).alias("price_n"),
         *[F.count_if(F.col("payment_method") == m).alias(f"{m.lower()}_sales") for m in methods]))
-    latest = per.withColumn("_latest", F.max("quarter_start").over(Window.partitionBy())).where(
-        F.col("quarter_start") == F.col("_latest"))
+    shared_folder(sales.sparkSession)
+    per = per.checkpoint()
+    latest = per.where(F.col("quarter_start") == per.select(F.max("quarter_start")).scalar())
     st = stations.select("station_id", "region_name", "station_name", "city")
     sums = [F.sum(c).alias(c) for c in ("sale_count", "litres", "revenue", "price_sum", "price_n")]
     sums += [F.sum(f"{m.lower()}_sales").alias(f"{m.lower()}_sales") for m in methods]
@@ -352,16 +353,15 @@ def stock_balance_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- fuel_promotion_uptake
-def promotion_uptake(sales: DataFrame, fuel_prices: DataFrame) -> DataFrame:
+def promotion_uptake(sales: DataFrame, fuel_prices: DataFrame, latest: Column | None = None) -> DataFrame:
     """Per station and UTC month: valid sales, litres, litres sold while a promotion was in
     force for that fuel, their share of the litres (percent, 2 decimals) and how many sales
-    were charged exactly the promotion price."""
+    were charged exactly the promotion price. ``latest``, a time at or after every sale, spares a pass over them."""
     s = sales.select("sale_id", "station_id", "sale_timestamp", "quantity_l", "price_per_litre",
                      normalised("fuel_type").alias("_fk"))
     iv = (fuel_price_intervals(fuel_prices.withColumn("fuel_type", normalised("fuel_type")))
           .select(F.col("station_id").alias("_ist"), F.col("fuel_type").alias("_ifk"), "discounted_price",
                   "valid_from", "valid_to"))
-    latest = sales.select(F.max("sale_timestamp")).scalar()
     m = as_of_lookup(s, iv, ["station_id", "_fk"], ["_ist", "_ifk"], "sale_timestamp", latest=latest)
     promo = F.col("discounted_price").isNotNull()
     per = (m.groupBy("station_id", F.trunc(F.to_date("sale_timestamp"), "month").alias("month"))
@@ -377,7 +377,7 @@ def promotion_uptake(sales: DataFrame, fuel_prices: DataFrame) -> DataFrame:
 
 def fuel_promotion_uptake_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return promotion_uptake(valid_fuel_sales(t), t.fuel_prices)
+    return promotion_uptake(valid_fuel_sales(t), t.fuel_prices, t.fuel_sales.select(F.max("sale_timestamp")).scalar())
 
 
 FUEL_PROMOTION_UPTAKE_SQL = _FUEL_CLEAN_SQL + """,

@@ -29,16 +29,23 @@ def current_rentals(rentals: DataFrame) -> DataFrame:
     return latest_per_key(rentals, ["rental_id"], ["last_update"], ties_are_copies=True)
 
 
-def rental_copies(rentals: DataFrame) -> DataFrame:
-    """(rental_id, inventory_id), one row per rental."""
-    return rentals.select("rental_id", "inventory_id").dropDuplicates(["rental_id"])
+def rental_copies(rentals: DataFrame, paid: DataFrame | None = None) -> DataFrame:
+    """(rental_id, inventory_id), one row per rental; given payments, only for the rentals they pay.
 
+    A report over one period then reduces the rentals feed to that period before it is deduplicated."""
+    links = rentals.select("rental_id", "inventory_id")
+    if paid is not None:
+        links = links.join(paid.select("rental_id").distinct(), "rental_id", "left_semi")
+    return links.dropDuplicates(["rental_id"])
 
-def payment_copies(payments: DataFrame, rentals: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Payments with the store and film of the copy rented; unknown links are left out."""
+
+def payment_copies(payments: DataFrame, rentals: DataFrame, inventory: DataFrame, all_time: bool = False) -> DataFrame:
+    """Payments with the store and film of the copy rented; unknown links are left out.
+
+    Payments of all time pay for nearly every rental, so with ``all_time`` rentals aren't reduced to them first."""
     inv = inventory.select("inventory_id", "film_id", "store_id")
     return (payments.where(F.col("rental_id").isNotNull())
-            .join(rental_copies(rentals), "rental_id")
+            .join(rental_copies(rentals, None if all_time else payments), "rental_id")
             .join(inv, "inventory_id"))
 
 

@@ -166,7 +166,7 @@ def top_staff(payments: DataFrame, rentals: DataFrame, inventory: DataFrame, sta
     lo, hi = _year_bounds(year)
     paid = unique_payments(payments.where((F.col("payment_date") >= lo) & (F.col("payment_date") < hi)))
     inv = inventory.select("inventory_id", "store_id")
-    linked = (paid.join(rental_copies(rentals), "rental_id", "left")
+    linked = (paid.join(rental_copies(rentals, paid), "rental_id", "left")
               .join(inv, "inventory_id", "left"))
     per_staff = linked.groupBy("staff_id").agg(
         F.sum("amount").cast("decimal(18,2)").alias("total_revenue"),
@@ -524,7 +524,7 @@ ORDER BY rc.rental_count DESC, pc.payment_count DESC, rn.customer_id
 def top_films_per_category(payments: DataFrame, rentals: DataFrame, inventory: DataFrame,
                            films: DataFrame, k: int = 3) -> DataFrame:
     """The top ``k`` films by payment revenue in each genre, ties kept."""
-    per_film = (payment_copies(unique_payments(payments), rentals, inventory)
+    per_film = (payment_copies(unique_payments(payments), rentals, inventory, all_time=True)
                 .groupBy("film_id").agg(F.sum("amount").cast("decimal(18,2)").alias("revenue")))
     ranked = rank_within(per_film.join(film_genres(films), "film_id"), ["category"],
                          [F.desc_nulls_last("revenue")], k)
@@ -600,12 +600,9 @@ def store_month_pivot(payments: DataFrame, rentals: DataFrame, inventory: DataFr
     paid = unique_payments(payments.where((F.col("payment_date") >= lo) & (F.col("payment_date") < hi)))
     linked = payment_copies(paid, rentals, inventory).withColumn("_m", F.month("payment_date"))
     months = list(range(1, 13))
-    wide = linked.groupBy("store_id").pivot("_m", months).agg(F.sum("amount"))
-    totals = linked.groupBy("store_id").agg(F.sum("amount").cast("decimal(18,2)").alias("total"))
-    return (wide.join(totals, "store_id")
-            .select("store_id",
-                    *[F.coalesce(F.col(str(m)), F.lit(0)).cast("decimal(18,2)").alias(f"m{m:02d}") for m in months],
-                    "total"))
+    monthly = [F.coalesce(F.sum(F.when(F.col("_m") == m, F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias(f"m{m:02d}")
+               for m in months]
+    return linked.groupBy("store_id").agg(*monthly, F.sum("amount").cast("decimal(18,2)").alias("total"))
 
 
 def store_month_pivot_job(spark: SparkSession, root: str) -> DataFrame:
@@ -691,16 +688,11 @@ def payment_rental_reconcile(rentals: DataFrame, payments: DataFrame) -> DataFra
     p = (unique_payments(payments).where(F.col("rental_id").isNotNull())
          .select("payment_id", F.col("rental_id").alias("p_rental"), F.col("customer_id").alias("payer")))
     j = r.join(p, r["rental_id"] == p["p_rental"], "full_outer")
-    unpaid = j.where(F.col("payment_id").isNull()).select(
-        F.lit("unpaid").alias("kind"), "rental_id", F.lit(None).cast("bigint").alias("payment_id"),
-        F.col("renter").alias("customer_id"))
-    unknown = j.where(F.col("rental_id").isNull()).select(
-        F.lit("unknown_rental").alias("kind"), F.col("p_rental").alias("rental_id"), "payment_id",
-        F.col("payer").alias("customer_id"))
-    other = j.where(F.col("rental_id").isNotNull() & F.col("payment_id").isNotNull()
-                    & (F.col("payer") != F.col("renter"))).select(
-        F.lit("other_payer").alias("kind"), "rental_id", "payment_id", F.col("payer").alias("customer_id"))
-    return unpaid.unionByName(unknown).unionByName(other)
+    kind = (F.when(F.col("payment_id").isNull(), "unpaid").when(F.col("rental_id").isNull(), "unknown_rental")
+            .when(F.col("payer") != F.col("renter"), "other_payer"))
+    return (j.select(kind.alias("kind"), F.coalesce("rental_id", "p_rental").alias("rental_id"), "payment_id",
+                     F.when(F.col("payment_id").isNull(), F.col("renter")).otherwise(F.col("payer")).alias("customer_id"))
+            .where(F.col("kind").isNotNull()))
 
 
 def payment_rental_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
