@@ -95,12 +95,14 @@ def create_declared_tables(spark: SparkSession, declarations: DataFrame, locatio
     """Create, if absent, the tables whose columns (entry_id, namespace, table_name, column_name, declared_type,
     description) declares, each in its namespace under ``location``.
 
-    A column's last declaration counts, at the place of its first. A table with a column of unknown type isn't
+    A column's last given type and description count, at the place of its first declaration. A table with a column of unknown type isn't
     created. Returns one row per declared column with its Spark type, comment and whether the table exists.
     Only the declarations, a few per table, are read by the session that creates the tables."""
     last = (declarations.groupBy("namespace", "table_name", F.lower(F.trim("column_name")).alias("column_name"))
-            .agg(F.min("entry_id").alias("place"), F.max_by(F.struct("declared_type", "description"), "entry_id").alias("d"))
-            .select("namespace", "table_name", "column_name", "d.*", "place").orderBy("place").collect())
+            .agg(F.min("entry_id").alias("place"),
+                 *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("entry_id"))).alias(c)
+                   for c in ("declared_type", "description")])
+            .orderBy("place").collect())
     tables: dict[tuple[str, str], list] = {}
     for r in last:
         tables.setdefault((r.namespace, r.table_name), []).append(r)

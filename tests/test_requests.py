@@ -101,6 +101,7 @@ def test_declared_tables_take_the_last_type_and_refuse_unknown_ones(spark, scrat
 
     log = log_rows(spark, [column("items", "id", "BIGINT"), column("items", " PRICE ", "TEXT"),
                            column("items", "tags", "TEXT[]", "the item's tags"), column("items", "price", "NUMERIC(6,3)"),
+                           column("items", "price", None, "a price without a new type"),
                            column("drafts", "value", "MONEY")])
     for _ in range(2):
         rows = upkeep_jobs.create_declared_tables(spark, log, scratch).collect()
