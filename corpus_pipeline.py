@@ -20,6 +20,8 @@ from marquee.sources.tables import table_path
 
 #: Shorter than the passages of 400 bytes that are removed elsewhere: some fifty words of prose.
 PASSAGE_BYTES = 256
+#: Near duplicates share so much of their runs of five words.
+SIMILAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the least id."""
     docs = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    groups = near_duplicates(docs, id_col="_row")
+    groups = near_duplicates(docs, id_col="_row", percent=SIMILAR_PERCENT)
     kept = groups.where("kept").select("_row").distinct()
     return docs.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 

@@ -27,7 +27,8 @@ from marquee.llm.staging import staged
 from marquee.llm.textbytes import LOWER, SPACE, RollingHash, scramble, slices, word_bounds
 from marquee.operators.components import linked_components
 
-BANDS, ROWS = 16, 4
+#: Of pairs that share 80 per cent, all but about 4 in 10 million agree in a whole band.
+BANDS, ROWS = 28, 4
 SCALE_BASE, SCALE_RATE, SCALE_TOP = 1.001, 20.0, (1 << 16) - 1
 #: Register agreement scatters by about 0.05 around the true overlap; five times that is let through.
 SLACK = 0.25

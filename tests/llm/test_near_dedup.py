@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from marquee.llm.near_dedup import likely_overlap, near_duplicates, registers, shingle_sets
+from marquee.llm.near_dedup import BANDS, ROWS, likely_overlap, near_duplicates, registers, shingle_sets
 
 
 def shingles(text):
@@ -76,3 +76,11 @@ def test_likelihood_is_near_the_true_overlap():
     off = [likely_overlap(sketch(range(k, k + 1000)), sketch(range(k + 100, k + 1100)), 1000, 1000) - 900 / 1100
            for k in range(0, 40000, 1000)]
     assert abs(np.mean(off)) < 0.03 and max(map(abs, off)) < 0.25
+
+
+def test_sets_that_share_four_fifths_meet_in_a_band():
+    pairs = 30_000
+    keys = np.random.default_rng(8).integers(0, 1 << 64, (pairs, 10), np.uint64)
+    a, b = (registers(part.ravel(), np.arange(0, 9 * pairs + 1, 9)).reshape(pairs, BANDS, ROWS)
+            for part in (keys[:, :9], keys[:, 1:]))
+    assert (a == b).all(axis=2).any(axis=1).all()

@@ -35,3 +35,13 @@ def test_each_stage_does_its_part(spark, scratch):
 
     packed = corpus_pipeline.run(spark, scratch)
     assert sum(r.n_words for r in packed.collect()) == sum(len(r.text.split()) for r in after["source mix"])
+
+
+def test_near_copies_that_share_four_fifths_are_one_group(spark, scratch):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"other{i}" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 runs of five words are shared
+    distant = [f"other{i}" if i in (20, 40, 60) else w for i, w in enumerate(words)]  # 81 of 111
+    texts = [words, changed, [f"x{w}" for w in words], [f"x{w}" for w in distant]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
