@@ -18,8 +18,8 @@ from marquee.llm.suffix_dedup import remove_repeats
 from marquee.llm.toxicity import fit_toxicity, without_toxic
 from marquee.sources.tables import table_path
 
-#: Shorter than the passages of 400 bytes that are removed elsewhere: some fifty words of prose.
-PASSAGE_BYTES = 256
+#: A passage of over fifty words is removed wherever it stands, and so is one of as many bytes as some fifty words of prose.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 256
 #: Near duplicates share so much of their runs of five words.
 SIMILAR_PERCENT = 80
 
@@ -41,7 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the passages that stand elsewhere too; ``n_chars`` follows the text."""
     others = [c for c in docs.columns if c != "text"]
-    left = remove_repeats(docs.withColumn("_others", F.struct(*others)), id_col="_others", min_bytes=PASSAGE_BYTES)
+    left = remove_repeats(docs.withColumn("_others", F.struct(*others)), id_col="_others", min_bytes=PASSAGE_BYTES,
+                          min_words=PASSAGE_WORDS)
     return left.select("_others.*", "text").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.staging import staged
-from marquee.llm.textbytes import RollingHash, slices, word_bounds
+from marquee.llm.textbytes import SPACE, RollingHash, slices, word_bounds
 
 CELLS_PER_TASK = 20_000
 
@@ -216,6 +216,38 @@ def repeated_starts(docs: DataFrame, min_bytes: int = 400, cells_per_task: int =
     return whole.select("doc_key", "first", "last").unionByName(edge).unionByName(single)
 
 
+def _short_stretches(min_words: int, min_bytes: int):
+    """Rows (doc_key, stretch_key, first, last): each ``min_words`` words that take under ``min_bytes`` bytes.
+
+    As everywhere, the bytes from ``first`` to ``last + min_bytes`` are meant, so ``last`` comes before ``first`` here.
+    """
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in slices(batches, "text"):
+            starts, ends, firsts = word_bounds(~SPACE[data], offsets)
+            if len(starts) < min_words:
+                continue
+            first, end = starts[:len(starts) - min_words + 1], ends[min_words - 1:]
+            row = np.searchsorted(offsets, first, "right") - 1
+            short = (end <= offsets[row + 1]) & (end - first < min_bytes)
+            first, end, row = first[short], end[short], row[short]
+            yield pa.record_batch({
+                "doc_key": rows.column("doc_key").take(pa.array(row)),
+                "stretch_key": RollingHash(data).of(first, end).view(np.int64),
+                "first": (first - offsets[row]).astype(np.int32),
+                "last": (end - min_bytes - offsets[row]).astype(np.int32)})
+
+    return read
+
+
+def _short_repeats(docs: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
+    """(doc_key, first, last): repeats of ``min_words`` words that are too short in bytes for `repeated_starts`."""
+    stretches = staged(docs.mapInArrow(
+        _short_stretches(min_words, min_bytes), "doc_key long, stretch_key long, first int, last int"), "short-stretches")
+    twice = stretches.groupBy("stretch_key").count().where("count > 1")
+    return stretches.join(twice, "stretch_key", "left_semi").select("doc_key", "first", "last")
+
+
 def _without_repeats(min_bytes: int, columns: list[str], with_text: bool):
     """The rows with their repeated bytes taken out."""
 
@@ -244,19 +276,23 @@ def _without_repeats(min_bytes: int, columns: list[str], with_text: bool):
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 400,
-                   with_text: bool = True, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+                   with_text: bool = True, cells_per_task: int = CELLS_PER_TASK, min_words: int | None = None) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
     ``with_text`` adds ``text``, what is left of it; a character that lost some of its bytes
     goes whole there, while the counts and the digest are about bytes. All places of a passage
     lose it, the first one too. A NULL text counts as empty, texts shorter than ``min_bytes``
     stay as they are, and repeated rows are copies of each other. Other columns of ``docs`` are
-    not read.
+    not read. With ``min_words``, passages of so many words (between ASCII white space) go too, however
+    few bytes they take.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("doc_key", F.xxhash64("id", "text"))
-    spans = (repeated_starts(texts.select("doc_key", "text"), min_bytes, cells_per_task)
-             .groupBy("doc_key").agg(F.collect_list(F.struct("first", "last")).cast(_SPANS).alias("spans")))
+    keyed = texts.select("doc_key", "text")
+    spans = repeated_starts(keyed, min_bytes, cells_per_task)
+    if min_words:
+        spans = spans.unionByName(_short_repeats(keyed, min_words, min_bytes))
+    spans = spans.groupBy("doc_key").agg(F.collect_list(F.struct("first", "last")).cast(_SPANS).alias("spans"))
     kind = docs.schema[id_col].dataType.simpleString()
     schema = (f"id {kind}, " + "text string, " * with_text
               + "n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -45,3 +45,14 @@ def test_near_copies_that_share_four_fifths_are_one_group(spark, scratch):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
+def test_passage_of_over_fifty_short_words_is_cut(spark, scratch):
+    rng = random.Random(4)
+    words = lambda n: " ".join(rng.choice("aeiou") + rng.choice("nstr") * rng.randint(0, 2) for _ in range(n))
+    passage, shorter = words(51), words(50)
+    assert len(passage) < 200
+    texts = [f"one {passage} two", f"three\n{passage}\nfour", f"five {shorter} six", f"seven {shorter} eight", words(51), "", None]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
+    assert left == dict(enumerate(["one  two", "three\n\nfour", *texts[2:6], ""]))
