@@ -4,12 +4,14 @@ Two words are alike when they share subsequences of four characters, word ends i
 skips a character counts half. So a word still resembles an insult when a character was
 inserted, changed or left out, or when it ends differently. Training happens in three steps:
 
-1. Sentences carry the label of their text. Words that stand in far more toxic texts than chance allows
-   are examples of one class, words of the other texts of the other.
+1. Words that stand in far more toxic texts than chance allows are examples of one class, words of the
+   other texts of the other.
 2. The kernel against some landmark words (Nyström's method) gives each example its coordinates, and a
    linear machine separates them. The kernel is a sum over subsequences, so landmarks and machine
    collapse into one weight per subsequence: scoring costs a few look-ups per character.
 3. A logistic curve turns a text's most toxic word, and how many there are, into a probability.
+
+Words are judged one by one: an insult made of harmless words, or with spaces between its letters, is not seen.
 """
 
 from __future__ import annotations
