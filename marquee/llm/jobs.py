@@ -9,6 +9,7 @@ from marquee.llm.embedding_dedup import near_equal_vectors
 from marquee.llm.license_scan import license_notices
 from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.packing import packed_sequences
+from marquee.llm.shards import shard_plan
 from marquee.llm.source_mix import mixture
 from marquee.llm.suffix_dedup import remove_repeats
 from marquee.llm.toxicity import fit_toxicity, toxicity_scores
@@ -23,7 +24,8 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def suffix_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes or more that stand elsewhere too."""
-    return remove_repeats(_read(spark, root, "documents"), with_text=False)
+    return remove_repeats(_read(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
@@ -51,6 +53,11 @@ def url_filter_job(spark: SparkSession, root: str) -> DataFrame:
     return judged_urls(_read(spark, root, "pages"))
 
 
+def shards_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in sixteen shards of equal size."""
+    return shard_plan(_read(spark, root, "documents"))
+
+
 def embedding_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-equal vectors that each embedding belongs to."""
     return near_equal_vectors(_read(spark, root, "embeddings"))
