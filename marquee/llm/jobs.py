@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.collocations import collocations
 from marquee.llm.embedding_dedup import near_equal_vectors
 from marquee.llm.license_scan import license_notices
 from marquee.llm.near_dedup import near_duplicates
@@ -58,6 +59,11 @@ def shards_job(spark: SparkSession, root: str) -> DataFrame:
     return shard_plan(_read(spark, root, "documents"))
 
 
+def collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations(_read(spark, root, "documents"))
+
+
 def embedding_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-equal vectors that each embedding belongs to."""
     return near_equal_vectors(_read(spark, root, "embeddings"))
