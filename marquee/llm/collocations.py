@@ -6,9 +6,9 @@ phrases need no pass of their own: what flows through a node is the sum of the e
 it ends a piece of text, whose edges are shorter. Where the flow of a phrase runs (nearly) whole through one longer phrase, the path
 doesn't branch, and the shorter phrase is folded into the longer one.
 
-A pair of words that is rarer than the phrases asked for can't be part of any. A sieve of fixed size finds most such
-pairs first, and edges are cut there as at the end of a piece, which leaves few distinct edges. In a corpus with more frequent pairs than the
-sieve has room for it lets more pairs through, with the same result.
+A run of words that is rarer than the phrases asked for can't be part of any. Two sieves of fixed size find most rare
+pairs and then most rare triples first, and edges are cut there as at the end of a piece, which leaves few distinct edges. In a
+corpus with more frequent runs than a sieve has room for it lets more of them through, with the same result.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from marquee.llm.staging import staged
 from marquee.llm.textbytes import LOWER, RollingHash, scramble, slices, word_bounds
 
 MOST_WORDS = 4
-#: The sieve has 2**26 bits: 8 MB, in the driver and in each task.
+#: A sieve has 2**26 bits: 8 MB, in the driver and in each task, and eight times that in a task that fills it.
 SIEVE_BITS = 26
 _WORDS_AT_ONCE = 200_000
 
@@ -46,26 +46,37 @@ class _Words:
         self.names = codes.dictionary.to_pylist()
         self.langs = np.asarray(codes.indices)[row]
         piece = np.cumsum(_BREAK[data])[self.starts] if len(self.starts) else row
-        self.linked = (np.diff(row) == 0) & (np.diff(piece) == 0)
+        self.linked_on = np.r_[(np.diff(row) == 0) & (np.diff(piece) == 0), np.zeros(min(1, len(row)), bool)]
 
-    def pair_keys(self) -> np.ndarray:
-        """A key per pair of neighbouring words and language; the last word of all has no pair."""
+    def common_runs(self, sieves: list[np.ndarray], bits: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """(passed, open, keys), each by the word that a run starts with.
+
+        ``passed`` tells for each sieve, of pairs, then of triples, which runs it lets through. ``open`` are the runs with one
+        more word that may still be common, and ``keys`` their places in the next sieve.
+        """
+        mask, one = np.uint64((1 << bits) - 1), np.zeros(1, bool)
         names = np.array([hash_of(name) for name in self.names], np.uint64)
         words = RollingHash(self.data).of(self.starts, self.ends)
-        return scramble(words[:-1] * np.uint64(3) + words[1:] + names[self.langs[:-1]])
-
-    def edges(self, going_on: np.ndarray) -> Iterator[Counter]:
-        """How often each gram opens, by (language, gram); a gram runs on while ``going_on`` is true for its words."""
+        keys, open_, passed = words + names[self.langs], np.ones(len(words), bool), []
+        for size in range(len(sieves) + 1):
+            following = np.r_[words[size + 1:], np.zeros(min(size + 1, len(words)), np.uint64)]
+            keys = scramble(keys * np.uint64(3) + following)
+            open_ = open_ & np.r_[(passed[-1] if passed else self.linked_on)[1:], one] if size else self.linked_on
+            place = (keys & mask).astype(np.int64)
+            if size < len(sieves):
+                passed.append(open_ & ((sieves[size][place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0))
+                open_ = passed[-1]
+        return passed, open_, place
+
+    def edges(self, pairs: np.ndarray, triples: np.ndarray) -> Iterator[Counter]:
+        """How often each gram opens, by (language, gram); it ends before the first pair or triple that isn't common."""
         count = len(self.starts)
         size = self.ends - self.starts + 1
         begin = np.r_[0, np.cumsum(size)]
         # one space after each word, whatever stood there
         clean = self.data[np.minimum(np.repeat(self.starts - begin[:-1], size) + np.arange(begin[-1]), len(self.data) - 1)]
         clean[begin[1:] - 1] = 0x20
-        last, on = np.arange(count), np.ones(count, bool)
-        for step in range(1, MOST_WORDS):
-            on = on & np.r_[going_on, np.zeros(step, bool)][step - 1:][:count]
-            last = last + on
+        last = np.arange(count) + pairs + triples + (triples & np.r_[triples[1:], False])
         raw, ends = clean.tobytes(), begin[last + 1] - 1
         for at in range(0, count, _WORDS_AT_ONCE):
             part = slice(at, min(at + _WORDS_AT_ONCE, count))
@@ -85,36 +96,59 @@ def _word_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[_Words]:
             yield words
 
 
-def _pairs(bits: int):
-    """Rows (key, n): pairs of neighbouring words, counted within a slice of texts."""
+def _run_counts(sieves: list[np.ndarray], bits: int, most: int):
+    """Rows (part, keys, counts): how often a task met the runs of each key, up to ``most`` times; a part has 32,768 keys."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(1 << bits, np.uint8)
         for words in _word_slices(batches):
-            keys, n = np.unique(words.pair_keys()[words.linked] & np.uint64((1 << bits) - 1), return_counts=True)
-            yield pa.record_batch({"key": keys.astype(np.int64), "n": n.astype(np.int64)})
+            _, open_, keys = words.common_runs(sieves, bits)
+            found, n = np.unique(keys[open_], return_counts=True)
+            met[found] = np.minimum(met[found] + n, most)
+        found = np.flatnonzero(met)
+        parts, begin = np.unique(found >> 15, return_index=True)
+        within, n = (found & 32767).astype(np.uint16), met[found]
+        bounds = [*begin.tolist(), len(found)]
+        yield pa.record_batch({
+            "part": parts, "keys": pa.array([within[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
+            "counts": pa.array([n[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
+
+    return read
+
+
+def _common_keys(most: int):
+    """Rows (part, bits): a bit per key that was met ``most`` times or more in all."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, keys, n in zip(*(batch.column(c) for c in ("part", "keys", "counts"))):
+                total = totals.setdefault(part.as_py(), np.zeros(32768, np.uint16))
+                keys = np.frombuffer(keys.as_buffer(), np.uint16)
+                total[keys] = np.minimum(total[keys] + np.frombuffer(n.as_buffer(), np.uint8), most)
+        yield pa.record_batch({"part": pa.array(totals, pa.int64()), "bits": pa.array(
+            [np.packbits(total >= most, bitorder="little").tobytes() for total in totals.values()], pa.binary())})
 
     return read
 
 
-def _sieve(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """One bit per key, set if the pairs with that key stand in ``least`` places or more."""
-    often = docs.mapInArrow(_pairs(bits), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    parts = often.groupBy(F.expr("key div 32768").alias("part")).agg(F.bitmap_construct_agg(F.col("key") % 32768).alias("bits"))
+def _next_sieve(docs: DataFrame, sieves: list[np.ndarray], least: int, bits: int) -> np.ndarray:
+    """One bit per key, set if the runs with that key stand in ``least`` places or more (or in 255)."""
+    most = min(least, 255)
+    parts = (docs.mapInArrow(_run_counts(sieves, bits, most), "part long, keys binary, counts binary").repartition("part")
+             .mapInArrow(_common_keys(most), "part long, bits binary"))
     sieve = np.zeros((1 << bits) // 8, np.uint8)
     for row in parts.collect():
         sieve[row.part * 4096:(row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
     return sieve
 
 
-def _opened_edges(sieve: np.ndarray):
+def _opened_edges(sieves: list[np.ndarray], bits: int):
     """Rows (lang, phrase, n): edges, counted within a slice of texts."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask = np.uint64(len(sieve) * 8 - 1)
         for words in _word_slices(batches):
-            keys = (words.pair_keys() & mask).astype(np.int64)
-            often = (sieve[keys >> 3] >> (keys & 7).astype(np.uint8)) & 1 > 0
-            for found in words.edges(words.linked & often):
+            for found in words.edges(*words.common_runs(sieves, bits)[0]):
                 langs, grams = zip(*found)
                 yield pa.record_batch({
                     "lang": pa.array(words.names, pa.string()).take(pa.array(langs, pa.int32())),
@@ -132,7 +166,10 @@ def phrase_counts(docs: DataFrame, least: int = 30, text_col: str = "text", lang
     """(counts, totals): (lang, phrase, words, n) of the phrases of up to four words that stand in ``least`` places or
     more, and (lang, n) with the number of all words. See `collocations` for what a word and a place are."""
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    opened = texts.mapInArrow(_opened_edges(_sieve(texts, least, sieve_bits)), "lang string, phrase string, n long")
+    sieves: list[np.ndarray] = []
+    for _ in ("pairs", "triples"):
+        sieves.append(_next_sieve(texts, sieves, least, sieve_bits))
+    opened = texts.mapInArrow(_opened_edges(sieves, sieve_bits), "lang string, phrase string, n long")
     edges = staged(opened.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("words", _size(F.col("phrase"))),
                    "phrase-edges")
     level = edges.where(F.col("words") == MOST_WORDS).select("lang", "phrase", "n")
