@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marquee.session import apply_settings
+from marquee.sources.snapshots import published_files
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -102,17 +103,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, root).rentals`` reads ``rentals`` on first use."""
+    """Lazy accessor: ``Tables(spark, root).rentals`` reads ``rentals`` on first use.
+
+    Tables published under ``root`` (see `marquee.sources.snapshots`) are read as they were when the accessor was made,
+    the others from ``<root>/<name>.parquet``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         apply_settings(spark)
         self.spark, self.root, self._cache = spark, root, {}
+        self._published = published_files(spark, root)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            if name in self._published:
+                self._cache[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*self._published[name])
+            else:
+                self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
     def get(self, name: str) -> DataFrame:
