@@ -63,9 +63,10 @@ def resolve_keys(batch: DataFrame, lookup: DataFrame, batch_key: Column, lookup_
 def resolve_optional_key(batch: DataFrame, lookup: DataFrame, batch_key: Column, lookup_key: Column,
                          lookup_id: str, id_name: str) -> DataFrame:
     """Like ``resolve_keys`` for an optional reference: no key keeps the row with a NULL id;
-    a key given but unknown or ambiguous drops the row."""
-    resolved = resolve_keys(batch, lookup, batch_key, lookup_key, lookup_id, id_name)
-    return resolved.where(batch_key.isNull() | (F.col("status") == "resolved")).drop("status")
+    a key given but unknown or ambiguous drops the row. Rows without a key, often most of them, stay out of the join."""
+    resolved = resolve_keys(batch.where(batch_key.isNotNull()), lookup, batch_key, lookup_key, lookup_id, id_name)
+    without = batch.where(batch_key.isNull()).withColumn(id_name, F.lit(None).cast(lookup.schema[lookup_id].dataType))
+    return resolved.where(F.col("status") == "resolved").drop("status").unionByName(without)
 
 
 def number_new_ids(new_rows: DataFrame, order: Sequence[Column], id_name: str, base: Column | int | None) -> DataFrame:

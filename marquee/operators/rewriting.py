@@ -37,8 +37,10 @@ def delete_from_files(table: DataFrame, predicate: Column, folder: str) -> list[
 
 
 def update_in_files(table: DataFrame, key: str, hits: DataFrame, assignments: Mapping[str, Column], folder: str) -> list[str]:
-    """Assign new values in the rows whose ``key`` is in ``hits`` (a NULL key never is); new files go to ``folder``."""
-    keys = hits.select(F.col(key).alias("_hit")).distinct()
+    """Assign new values in the rows whose ``key`` is in ``hits`` (a NULL key never is); new files go to ``folder``.
+
+    Assignments may use the other columns of ``hits``, which has one row per key and shares no other name with the table."""
+    keys = hits.withColumnRenamed(key, "_hit").dropDuplicates(["_hit"])
     touched = table.select("_metadata.file_path", key).join(keys, F.col(key) == F.col("_hit"), "left_semi").select("file_path")
 
     def change(rows: DataFrame) -> DataFrame:

@@ -38,6 +38,11 @@ def published_files(spark: SparkSession, root: str) -> dict[str, list[str]]:
     return tables
 
 
+def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A published table as it is now, with the schema of its files."""
+    return spark.read.parquet(*published_files(spark, root)[name])
+
+
 def publish(spark: SparkSession, root: str, tables: Mapping[str, Sequence[str]]) -> None:
     """Make ``tables`` (the files of each changed table) current, all at once; the other tables stay as they are."""
     contents = published_files(spark, root) | dict(tables)
