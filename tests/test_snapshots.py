@@ -1,6 +1,7 @@
 """Tables that change together, and deletes and updates by file; all rows are made up."""
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +78,28 @@ def test_a_snapshot_without_its_success_mark_does_not_count(spark, scratch):
     assert published_files(spark, scratch) == {"payments": table_files(payments)[:1]}
     publish(spark, scratch, {"payments": table_files(payments)})
     assert len(published_files(spark, scratch)["payments"]) == len(table_files(payments))
+
+
+def test_one_late_payment_rewrites_one_month(spark, scratch):
+    renter = (1, 1, "A", "B", None, None, True, dt.date(2020, 1, 1), dt.datetime(2020, 1, 1))
+    clerk = (1, "C", "D", None, 1, None, "Clerk", True, dt.date(2020, 1, 1), "cd", None, dt.datetime(2020, 1, 1))
+    payments = [(i, 1, 1, None, "2.50", dt.datetime(2020, 1 + i % 12, 3)) for i in range(60)]
+
+    def load(name, rows):
+        tables = {"payments": [(*r[:4], decimal.Decimal(r[4]), r[5]) for r in rows], "renters": [renter], "staff": [clerk], "rentals": []}
+        for table, data in tables.items():
+            spark.createDataFrame(data, SCHEMAS[table]).write.parquet(f"{scratch}/{name}/{table}.parquet")
+        got = rental_loads.payments_load_to(spark, Tables(spark, f"{scratch}/{name}"), f"{scratch}/out")
+        assert {r.payment_id for r in got.collect()} == {r[0] for r in rows}
+        return {k: v for k, v in published_files(spark, f"{scratch}/out").items() if k.startswith("payments/")}
+
+    first = load("first", payments)
+    assert len(first) == 12 and load("same", payments) == first
+    late = load("late", payments + [(99, 1, 1, None, "4.00", dt.datetime(2020, 5, 30))])
+    assert [k for k in first if late[k] != first[k]] == ["payments/month=2020-05-01"]
+    # no payments of March any more
+    fewer = load("fewer", [p for p in payments if p[5].month != 3])
+    assert set(first) - set(fewer) == {"payments/month=2020-03-01"} and fewer["payments/month=2020-05-01"] != late["payments/month=2020-05-01"]
+    by_month = rental_loads.monthly_payments(spark, f"{scratch}/out", "2020-02", "2020-04")
+    assert {r.month.month: r.payments for r in by_month.collect()} == {2: 5, 4: 5}
+    assert all("month=2020-02" in f or "month=2020-04" in f for f in by_month.inputFiles())
