@@ -10,6 +10,7 @@ The price in force at a sale is an as-of lookup against validity intervals joine
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from marquee.functions.expressions import normalised, ratio_percent
 from marquee.operators.relational import (as_of_lookup, latest_per_key, running_balance,
                                           validity_intervals)
 from marquee.plans.fuel_loads import _FUEL_CLEAN_SQL, first_arrivals, valid_fuel_sales
-from marquee.session import shared_folder
+from marquee.session import run_folder, shared_folder
+from marquee.sources.snapshots import (parts_of, publish, published_files, published_parts, published_table,
+                                       table_files)
 from marquee.sources.tables import Tables
 
 
@@ -340,6 +343,50 @@ def stock_balance(sales: DataFrame, deliveries: DataFrame, tanks: DataFrame) ->
                     ((F.col("stock_l") < 0) | (F.col("stock_l") > F.col("capacity_l"))).alias("out_of_bounds")))
 
 
+def refresh_stock_balance(spark: SparkSession, sales: DataFrame, deliveries: DataFrame, tanks: DataFrame, out: str,
+                          unit: str = "month") -> DataFrame:
+    """`stock_balance`, kept under ``out`` and carried on from there by later runs.
+
+    Besides the balances, a run stores what each tank gained or lost in each ``unit`` of time ("month" or "day"). The next run
+    compares these sums with those of the moves that it is given, and starts at the first unit that differs, with the stock
+    that the tanks had before it. Earlier balances stay as they are. New opening stocks or capacities change everything."""
+    folder = f"{out}/loads/{uuid.uuid4().hex}"
+    keys, start = ["station_id", "fuel_type"], lambda moment: F.to_date(F.date_trunc(unit, moment))
+    moves = (sales.select(*keys, start("sale_timestamp").alias("period"), "sale_id", F.col("sale_timestamp").alias("moment"),
+                          (-F.col("quantity_l")).cast("decimal(18,3)").alias("change_l"))
+             .unionByName(deliveries.select(*keys, start("delivered_at").alias("period"), F.lit(None).cast("bigint").alias("sale_id"),
+                                            F.col("delivered_at").alias("moment"), F.col("quantity_l").cast("decimal(18,3)").alias("change_l")))
+             # the tanks come before all moves, in a year without any
+             .unionByName(tanks.select(*keys, F.lit("1900-01-01").cast("date").alias("period"), F.lit(None).cast("bigint").alias("sale_id"),
+                                       F.lit(None).cast("timestamp").alias("moment"), F.col("opening_l").alias("change_l"),
+                                       "capacity_l"), allowMissingColumns=True))
+    digest = F.sum(F.xxhash64("sale_id", "moment", "change_l", "capacity_l").cast("decimal(38,0)"))
+    moves.groupBy(*keys, "period").agg(F.sum("change_l").alias("change_l"), digest.alias("digest")).write.parquet(f"{folder}/sums")
+    sums = spark.read.parquet(f"{folder}/sums")
+
+    first = sums.select(F.min("period")).first()[0]
+    if "stock_sums" in published_files(spark, out):
+        known = published_table(spark, out, "stock_sums")
+        first = sums.exceptAll(known).union(known.exceptAll(sums)).select(F.min("period")).first()[0]
+    parts = published_parts(spark, out, "stock_balance")
+    if first is not None:
+        before = (sums.where(F.col("period") < first).groupBy(*keys).agg(F.sum("change_l").alias("_before")))
+        # at the very start nothing lies before, and the tanks' own opening stock counts
+        opening = tanks.join(before, keys, "left").withColumn("opening_l", F.coalesce("_before", "opening_l")).drop("_before")
+        fresh = stock_balance(sales.where(start("sale_timestamp") >= first), deliveries.where(start("delivered_at") >= first), opening)
+        fresh.withColumn("period", start("moment")).write.partitionBy("period").parquet(f"{folder}/balance")
+        gone = {f"stock_balance/period={period}": [] for period in parts if period >= first.isoformat()}
+        publish(spark, out, gone | parts_of(spark.read.schema(fresh.schema).parquet(f"{folder}/balance"), "stock_balance")
+                | {"stock_sums": table_files(sums)})
+        parts = published_parts(spark, out, "stock_balance")
+    files = [file for part in parts.values() for file in part]
+    return spark.read.schema(BALANCE_SCHEMA).parquet(*files) if files else spark.createDataFrame([], BALANCE_SCHEMA)
+
+
+BALANCE_SCHEMA = ("station_id int, fuel_type string, moment timestamp, move string, sale_id bigint, change_l decimal(18,3), "
+                  "stock_l decimal(18,3), capacity_l decimal(18,3), out_of_bounds boolean")
+
+
 def stock_balance_job(spark: SparkSession, root: str) -> DataFrame:
     """The balance of each station's fuels over all tanks that hold them, from valid sales and the deliveries that
     brought something. Fuel names are trimmed and lower-cased; what has no tank is listed by check_stocked_fuels."""
@@ -348,8 +395,9 @@ def stock_balance_job(spark: SparkSession, root: str) -> DataFrame:
     tanks = (t.tanks.groupBy("station_id", fuel.alias("fuel_type"))
              .agg(F.sum("capacity_l").cast("decimal(18,3)").alias("capacity_l"),
                   F.coalesce(F.sum("opening_stock_l"), F.lit(0)).cast("decimal(18,3)").alias("opening_l")))
-    return stock_balance(valid_fuel_sales(t).withColumn("fuel_type", fuel),
-                         t.deliveries.where(F.col("quantity_l") > 0).withColumn("fuel_type", fuel), tanks)
+    return refresh_stock_balance(spark, valid_fuel_sales(t).withColumn("fuel_type", fuel),
+                                 t.deliveries.where(F.col("quantity_l") > 0).withColumn("fuel_type", fuel), tanks,
+                                 run_folder(spark, "stock_balance"))
 
 
 # ---------------------------------------------------------------- fuel_promotion_uptake

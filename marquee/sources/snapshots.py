@@ -38,6 +38,19 @@ def published_files(spark: SparkSession, root: str) -> dict[str, list[str]]:
     return tables
 
 
+def parts_of(table: DataFrame, name: str) -> dict[str, list[str]]:
+    """The files of a table written with ``partitionBy`` one column, by ``<name>/<column>=<value>``, to publish parts apart."""
+    parts: dict[str, list[str]] = {}
+    for file in table_files(table):
+        parts.setdefault(f"{name}/{file.split('/')[-2]}", []).append(file)
+    return parts
+
+
+def published_parts(spark: SparkSession, root: str, name: str) -> dict[str, list[str]]:
+    """The files of each part of a table that is published in parts, by the part's value."""
+    return {part.split("=", 1)[1]: files for part, files in published_files(spark, root).items() if part.startswith(f"{name}/")}
+
+
 def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A published table as it is now, with the schema of its files."""
     return spark.read.parquet(*published_files(spark, root)[name])

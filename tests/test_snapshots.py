@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.loading import delete_where
 from marquee.operators.rewriting import delete_from_files, update_in_files
-from marquee.plans import rental_loads
+from marquee.plans import fuel_reports, rental_loads
 from marquee.sources.snapshots import publish, published_files, table_files
 from marquee.sources.tables import SCHEMAS, Tables
 
@@ -103,3 +103,26 @@ def test_one_late_payment_rewrites_one_month(spark, scratch):
     by_month = rental_loads.monthly_payments(spark, f"{scratch}/out", "2020-02", "2020-04")
     assert {r.month.month: r.payments for r in by_month.collect()} == {2: 5, 4: 5}
     assert all("month=2020-02" in f or "month=2020-04" in f for f in by_month.inputFiles())
+
+
+@pytest.mark.parametrize("unit", ["day", "month"])
+def test_a_late_delivery_recomputes_later_balances_only(spark, scratch, unit):
+    at = lambda month, day, hour=12: dt.datetime(2020, month, day, hour)
+    tanks = spark.createDataFrame([(1, "diesel", decimal.Decimal(500), decimal.Decimal(90)), (2, "lpg", decimal.Decimal(50), decimal.Decimal(9))],
+                                  "station_id int, fuel_type string, capacity_l decimal(18,3), opening_l decimal(18,3)")
+    sales = [(i, 1 + i % 2, ("diesel", "lpg")[i % 2], at(1 + i % 4, 1 + i % 25), decimal.Decimal(i % 7 + 1)) for i in range(80)]
+    sales = spark.createDataFrame(sales, "sale_id long, station_id int, fuel_type string, sale_timestamp timestamp, quantity_l decimal(8,3)")
+    deliveries = [(1, "diesel", at(1, 2), decimal.Decimal(70)), (1, "diesel", at(4, 2), decimal.Decimal(30)), (2, "lpg", at(2, 5), decimal.Decimal(20))]
+
+    def run(rows, folder):
+        frame = spark.createDataFrame(rows, "station_id int, fuel_type string, delivered_at timestamp, quantity_l decimal(10,2)")
+        got = fuel_reports.refresh_stock_balance(spark, sales, frame, tanks, f"{scratch}/{folder}", unit)
+        assert bag(got.collect()) == bag(fuel_reports.stock_balance(sales, frame, tanks).collect())
+        return {k: v for k, v in published_files(spark, f"{scratch}/{folder}").items() if k.startswith("stock_balance/")}
+
+    first = run(deliveries, "out")
+    assert run(deliveries, "out") == first
+    late = run(deliveries + [(2, "lpg", at(3, 10, 7), decimal.Decimal(11))], "out")
+    since = "stock_balance/period=2020-03-10" if unit == "day" else "stock_balance/period=2020-03-01"
+    assert {k for k in late if late[k] != first.get(k)} == {k for k in late if k >= since} != set(late)
+    assert run(deliveries, "out").keys() == first.keys()
