@@ -58,3 +58,13 @@ def file_footprint(df: DataFrame, table_name: str) -> DataFrame:
 
 def footprint(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([file_footprint(df, name) for name, df in tables.items()])
+
+
+def store_in_buckets(df: DataFrame, qualified_name: str, key: str, buckets: int, location: str) -> DataFrame:
+    """Store ``df`` as a catalog table at ``location``, dealt out and sorted by ``key``, and return it.
+
+    Tables in equally many buckets of one key are joined, checked and grouped by it without a shuffle. A table that
+    meets many small batches is worth it: each merge then moves the batch alone. Choose buckets of a few hundred megabytes."""
+    (df.repartition(buckets, key).write.mode("overwrite").option("path", location)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(qualified_name))
+    return df.sparkSession.table(qualified_name)
