@@ -117,13 +117,10 @@ def scan(text: str, phrases: ahocorasick.Automaton) -> tuple:
     """(n_words, n_base, first_word, last_word, base_labels, labels, score) of one text."""
     words = text.encode().translate(_WORDS).split()
     line = (b" " + b" ".join(words) + b" ").decode("latin-1")
-    base, labels, unsure, places, at, number = set(), set(), {}, [], 0, 0
+    base, labels, unsure, places, at, number, has_tags = set(), set(), {}, [], 0, 0, False
     for end, (length, label, sure, is_base) in phrases.iter(line):
         if not label:
-            for tagged in _TAGGED.findall(text):
-                if terms := strictest_terms(tagged):
-                    labels |= terms[0] | {TERMS[terms[1]]}
-                    unsure[TAG] = 1 - sure
+            has_tags = True
             continue
         labels.add(label)
         unsure[label] = min(1 - sure, unsure.get(label, 1.0))
@@ -133,6 +130,11 @@ def scan(text: str, phrases: ahocorasick.Automaton) -> tuple:
             at = start
             base.add(label)
             places.append(number)
+    # each kind of tag once, however often the text repeats it
+    for tagged in set(_TAGGED.findall(text)) if has_tags else ():
+        if terms := strictest_terms(tagged):
+            labels |= terms[0] | {TERMS[terms[1]]}
+            unsure[TAG] = 1 - TAG_SURE
     doubt = 1.0
     for name in sorted(unsure):
         doubt *= unsure[name]

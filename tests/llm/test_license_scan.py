@@ -44,3 +44,13 @@ def test_expressions():
 
 def test_empty_table(spark):
     assert license_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_tags_in_one_text_are_read_once():
+    from time import perf_counter
+
+    from marquee.llm.license_scan import _automaton, scan
+    tags = "".join(f"// SPDX-License-Identifier: MIT OR LicenseRef-part{i}\nint x{i};\n" for i in range(20_000))
+    start = perf_counter()
+    found = scan(tags, _automaton())
+    assert perf_counter() - start < 5 and "mit" in found[5].split(",")
