@@ -22,6 +22,8 @@ from marquee.llm.textbytes import SPACE, slices, word_bounds
 from marquee.operators.relational import number_rows
 
 BUCKETS = 1 << 12
+#: Tables with a row per source are sent to every task up to so many rows, some 10 MB; beyond that both sides are shuffled.
+MOST_SENT = 100_000
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,20 +74,22 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = staged(source_targets(sized, weights, share, most).withColumn("whole", whole)
                      .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")), "source-targets")
+    # a source may hold most documents, which then stay where they are
+    sent = F.broadcast if targets.count() <= MOST_SENT else lambda rows: rows
     placed = sized.select("source", "size", _place("id").alias("place")).withColumn(
         "bucket", F.floor(F.col("place") / BUCKETS))
     coarse = _running(placed.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "bucket")
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     edge = coarse.join(targets, same(coarse, targets)).where("before <= budget and budget < upto").select(
         coarse["source"].alias("at"), F.col("bucket").alias("edge"), (F.col("budget") - F.col("before")).alias("left_over"))
-    inside = placed.join(edge, placed["source"].eqNullSafe(edge["at"]) & (placed["bucket"] == edge["edge"]))
+    inside = placed.join(sent(edge), placed["source"].eqNullSafe(edge["at"]) & (placed["bucket"] == edge["edge"]))
     fine = _running(inside.groupBy("source", "place", "left_over").agg(F.sum("size").alias("words")), "place")
     # a place is taken if that brings the sum nearer to the budget
     cuts = (fine.groupBy(F.col("source").alias("at")).agg(
         F.coalesce(F.max(F.when(F.col("upto") - F.col("left_over") <= F.col("left_over") - F.col("before"), F.col("place") + 1)),
                    F.min("place")).alias("cut")))
-    return (targets.join(cuts, targets["source"].eqNullSafe(cuts["at"]), "left")
-            .select("source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut")))
+    return sent(targets.join(cuts, targets["source"].eqNullSafe(cuts["at"]), "left")
+                .select("source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut")))
 
 
 def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:

@@ -50,3 +50,10 @@ def test_empty_table_and_repeated_ids(spark):
     assert mixture(spark.createDataFrame([], schema)).count() == 0
     got = mixture(spark.createDataFrame([(1, "a b", "s", 0)] * 4 + [(None, "a", "s", 0)], schema)).collect()
     assert len(got) == 5 and len({r.times for r in got if r.doc_id == 1}) == 1
+
+
+def test_sources_too_many_to_send_are_mixed_alike(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "word " * (i % 50), f"s{i % 3 * (i % 7)}") for i in range(600)], "doc_id long, text string, source string")
+    sent = sorted(map(tuple, mixture(docs).collect()))
+    monkeypatch.setattr("marquee.llm.source_mix.MOST_SENT", 1)
+    assert sorted(map(tuple, mixture(docs).collect())) == sent
