@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.llm.staging import staged
 from marquee.llm.vectors import matrix, unit, usable_vectors
 
-TABLES, PROBES = 12, 8
+TABLES, PROBES = 12, 12
 PART = 4096
 
 
