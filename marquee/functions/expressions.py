@@ -66,10 +66,6 @@ def quarter_start(c: str | Column) -> Column:
     return F.trunc(F.to_date(col(c)), "quarter")
 
 
-def month_start(c: str | Column) -> Column:
-    return F.trunc(F.to_date(col(c)), "month")
-
-
 def age_label(rating: str | Column) -> Column:
     expr = None
     for code, label in RATING_AGE_LABELS.items():

@@ -76,11 +76,6 @@ def number_new_ids(new_rows: DataFrame, order: Sequence[Column], id_name: str, b
     return numbered.withColumn(id_name, (b + F.col("_n")).cast("long")).drop("_n")
 
 
-def assign_ids(new_rows: DataFrame, target: DataFrame, id_col: str, order: Sequence[Column]) -> DataFrame:
-    """Ids above the target's largest, in ``order`` (a single writer is assumed)."""
-    return number_new_ids(new_rows, order, id_col, target.select(F.max(id_col)).scalar())
-
-
 def apply_defaults(batch: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Fill columns the batch omits; a column present with NULL stays NULL."""
     missing = {c: v for c, v in defaults.items() if c not in batch.columns}

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import age_label, normalised
-from marquee.operators.relational import empty_fallback, max_step, number_rows, rank_within
+from marquee.operators.relational import empty_fallback, max_step, number_rows, number_within, rank_within
 from marquee.plans.rental_common import (current_rentals, film_genres, payment_copies,
                                          rental_copies, unique_payments)
-from marquee.sources.tables import Tables
+from marquee.sources.tables import Tables, series
 
 
 def _ts(value: str | dt.date | dt.datetime) -> F.Column:
@@ -33,13 +33,14 @@ def _year_bounds(year: int) -> tuple[F.Column, F.Column]:
 # ---------------------------------------------------------------- catalog_filter
 def catalog_filter(films: DataFrame, category: str = "Comedy", years: tuple[int, int] = (2017, 2019),
                    min_rate: float = 1) -> DataFrame:
-    """Films of one genre (ignoring case and outer spaces) released in ``years`` (inclusive)
+    """Films of one genre (ignoring case and outer white space) released in ``years`` (inclusive)
     whose rental rate is strictly above ``min_rate``, sorted by title then id."""
-    want = category.strip().lower()
+    trimmed = lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")
+    want = F.lower(trimmed(F.lit(category)))
     return (films
             .where(F.col("release_year").between(years[0], years[1]))
             .where(F.col("rental_rate") > F.lit(min_rate))
-            .where(F.exists("categories", lambda c: normalised(c) == F.lit(want)))
+            .where(F.exists("categories", lambda c: F.lower(trimmed(c)) == want))
             .select("film_id", "title")
             .orderBy("title", "film_id"))
 
@@ -48,10 +49,10 @@ def catalog_filter_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog_filter(Tables(spark, root).films)
 
 
-CATALOG_FILTER_SQL = """
+CATALOG_FILTER_SQL = r"""
 SELECT film_id, title FROM films
 WHERE release_year BETWEEN 2017 AND 2019 AND rental_rate > 1
-  AND len(list_filter(categories, lambda c: lower(trim(c)) = 'comedy')) > 0
+  AND len(list_filter(categories, lambda c: lower(regexp_replace(c, '^\s+|\s+$', '', 'g')) = 'comedy')) > 0
 ORDER BY title, film_id
 """
 
@@ -795,3 +796,46 @@ SELECT f.film_id, f.title, COALESCE(pf.copies, 0)::BIGINT AS copies, COALESCE(pf
        (COALESCE(pf.copies, 0) - COALESCE(pf.out_now, 0))::BIGINT AS free, COALESCE(pf.stores, 0)::BIGINT AS stores
 FROM films f LEFT JOIN pf ON pf.film_id = f.film_id
 """
+
+
+# ---------------------------------------------------------------- film_web_names
+def film_web_names(films: DataFrame) -> DataFrame:
+    """Each film's name in web addresses: its title in lower case with hyphens for spaces, such as ``quiet-harbor``.
+
+    Films that share a title are numbered by id from the second on: ``quiet-harbor_2``. Underscores in titles become
+    hyphens, so no two films share a name."""
+    name = F.replace(F.replace(normalised("title"), F.lit(" "), F.lit("-")), F.lit("_"), F.lit("-"))
+    numbered = number_within(films.select("film_id", name.alias("name")), ["name"], [F.col("film_id")], "nth")
+    return numbered.select("film_id", F.concat("name", F.when(F.col("nth") > 1, F.concat(F.lit("_"), "nth")).otherwise(F.lit("")))
+                           .alias("web_name"))
+
+
+def film_web_names_job(spark: SparkSession, root: str) -> DataFrame:
+    return film_web_names(Tables(spark, root).films)
+
+
+FILM_WEB_NAMES_SQL = """
+WITH n AS (SELECT film_id, replace(replace(lower(trim(title)), ' ', '-'), '_', '-') AS name FROM films),
+r AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY film_id) AS nth FROM n)
+SELECT film_id, name || CASE WHEN nth > 1 THEN '_' || nth ELSE '' END AS web_name FROM r
+"""
+
+
+# ---------------------------------------------------------------- unbooked_receipts
+def unbooked_receipts(payments: DataFrame) -> DataFrame:
+    """Receipt numbers (payment ids) from the first to the last used that no payment with an amount has."""
+    first, last = payments.agg(F.min("payment_id"), F.max("payment_id")).first()
+    if first is None:
+        return payments.select("payment_id").limit(0)
+    booked = payments.where(F.col("amount").isNotNull()).select("payment_id")
+    return series(payments.sparkSession, first, last, "payment_id").join(booked, "payment_id", "left_anti")
+
+
+def unbooked_receipts_job(spark: SparkSession, root: str) -> DataFrame:
+    return unbooked_receipts(Tables(spark, root).payments)
+
+
+UNBOOKED_RECEIPTS_SQL = """
+SELECT payment_id FROM (SELECT unnest(generate_series(min(payment_id), max(payment_id))) AS payment_id FROM payments)
+WHERE payment_id NOT IN (SELECT payment_id FROM payments WHERE amount IS NOT NULL)
+"""

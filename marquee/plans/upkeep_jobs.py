@@ -1,4 +1,4 @@
-"""Upkeep jobs: create the documented tables of both domains, compact and truncate the
+"""Upkeep jobs: create the declared tables of both domains, compact and truncate the
 rentals table, and measure every table's footprint on disk."""
 
 from __future__ import annotations
@@ -9,63 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.upkeep import compact_table, ensure_database, footprint, stage_table, truncate_table
-from marquee.plans.quality_jobs import FOREIGN_KEYS
 from marquee.session import run_folder
-from marquee.sources.tables import FUEL_TABLES, PROJECT_TABLES, RENTAL_TABLES, SCHEMAS, Tables
-
-# namespace of each domain and what it holds
-NAMESPACES = {
-    "rental_store": ("Film-rental chain: catalog, copies, renters, rentals and payments", RENTAL_TABLES),
-    "fuel_network": ("Fuel-station network: stations, price history and point-of-sale sales", FUEL_TABLES),
-}
-
-# what each table holds
-TABLE_DOCS = {
-    "stores": "Rental stores with their manager and address",
-    "staff": "Store and station staff with role, status and login",
-    "films": "Film catalog with rental terms, rating and genres",
-    "actors": "Actors credited on films",
-    "film_actors": "Credits: which actor appears in which film",
-    "inventory": "One row per rentable copy of a film in a store",
-    "renters": "Rental customers and their home store",
-    "rentals": "Rental change feed; the greatest last_update per rental is its state",
-    "payments": "Payments for rentals; negative amounts are refunds",
-    "stations": "Fuel stations with region, contact and status",
-    "fuel_prices": "Price history per station and fuel; NULL discount means no promotion",
-    "fuel_sales": "Point-of-sale feed of fuel sales as received",
-}
-
-
-def column_doc(table: str, column: str) -> str:
-    """A column comment derived from the declared keys and references."""
-    for child, col, parent, parent_col in FOREIGN_KEYS:
-        if child == table and col == column:
-            return f"references {parent}.{parent_col}"
-    if column == SCHEMAS[table].fields[0].name and table not in ("film_actors",):
-        return f"identifies a {table} row"
-    if column == "last_update":
-        return "time the row was last changed"
-    return ""
-
-
-def create_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Create (if absent) one namespace per domain and its typed, commented tables, and list
-    what the catalog now holds: one row per table column with its type and comment."""
-    rows = []
-    for ns, (doc, tables) in NAMESPACES.items():
-        ensure_database(spark, ns, f"{location}/{ns}.db", doc)
-        for table in tables:
-            cols = ", ".join(
-                f"{f.name} {f.dataType.simpleString()}" + (f" COMMENT '{column_doc(table, f.name)}'"
-                                                           if column_doc(table, f.name) else "")
-                for f in SCHEMAS[table].fields)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {ns}.{table} ({cols}) USING parquet "
-                      f"COMMENT '{TABLE_DOCS[table]}'")
-            for c in spark.catalog.listColumns(f"{ns}.{table}"):
-                rows.append((ns, table, c.name, c.dataType, c.description))
-    return spark.createDataFrame(rows, "namespace string, table_name string, column_name string, "
-                                       "data_type string, comment string")
-
+from marquee.sources.tables import PROJECT_TABLES, Tables
 
 # Spark's names for the column types of declarations; NUMERIC and VARCHAR carry their sizes
 DECLARED_TYPES = {

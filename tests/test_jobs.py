@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import access_jobs, fuel_loads, fuel_reports, rental_loads, rental_reports, upkeep_jobs
 from marquee.plans.rental_common import current_rentals
+from marquee.sources.snapshots import publish, table_files
 from marquee.sources.tables import SCHEMAS, Tables
 
 from helpers import bag
@@ -104,10 +105,13 @@ def test_upsert_law_for_any_cutoff_and_second_apply_is_same(spark, sf_small):
     assert {r.change for r in again.collect()} == {"same"}
 
 
-def test_current_load_rerun_on_own_output_is_stable(spark, sf_small):
+def test_current_load_rerun_on_own_output_is_stable(spark, sf_small, scratch):
     t = Tables(spark, sf_small)
-    valid, _ = rental_loads.load_current_rentals(t.rentals, t.inventory, t.renters, t.staff)
-    again, _ = rental_loads.load_current_rentals(t.rentals, t.inventory, t.renters, t.staff, previous=valid)
+    valid = rental_loads.rentals_current_load_to(spark, t, f"{scratch}/first")
+    # the feed again, on top of what the first load made of it
+    files = {name: table_files(t.get(name)) for name in ("inventory", "renters", "staff")}
+    publish(spark, scratch, files | {"rentals": table_files(t.rentals) + table_files(valid)})
+    again = rental_loads.rentals_current_load_to(spark, Tables(spark, scratch), f"{scratch}/second")
     assert bag(valid.collect()) == bag(again.collect())
 
 
@@ -240,11 +244,13 @@ def test_compact_truncate_and_footprint(spark, sf_small):
                                       if os.path.isfile(p))
 
 
-def test_create_tables_is_rerunnable(spark, scratch):
-    first = upkeep_jobs.create_tables(spark, scratch)
-    second = upkeep_jobs.create_tables(spark, scratch)
+def test_create_tables_is_rerunnable(spark, sf_small, scratch):
+    declarations = Tables(spark, sf_small).ddl_log.where("action = 'COLUMN'")
+    first = upkeep_jobs.create_declared_tables(spark, declarations, scratch)
+    second = upkeep_jobs.create_declared_tables(spark, declarations, scratch)
     assert bag(first.collect()) == bag(second.collect())
-    assert {r.namespace for r in first.collect()} == {"rental_store", "fuel_network"}
+    tables = {(r.namespace, r.table_name) for r in first.where("created").collect()}
+    assert tables and all(spark.catalog.tableExists(f"{namespace}.{table}") for namespace, table in tables)
 
 
 def test_stock_balance_matches_running_sum(spark):

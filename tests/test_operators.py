@@ -215,7 +215,7 @@ def test_connected_components_match_union_find(spark):
 
 
 def test_optional_keys_defaults_ids_and_purge(spark):
-    from marquee.operators.loading import apply_defaults, assign_ids, purge_subject, resolve_optional_key
+    from marquee.operators.loading import apply_defaults, number_new_ids, purge_subject, resolve_optional_key
     from marquee.sources.tables import series
     lookup = spark.createDataFrame([(1, "lcd-1"), (2, "lcd-2"), (3, "lcd-2")], "cid int, card string")
     batch = spark.createDataFrame([(10, None), (11, "lcd-1"), (12, "lcd-9"), (13, "lcd-2")], "sid int, card string")
@@ -226,7 +226,7 @@ def test_optional_keys_defaults_ids_and_purge(spark):
     assert filled.b is None and filled.c == 3
     target = spark.createDataFrame([(7,), (41,)], "id int")
     new = spark.createDataFrame([("q",), ("p",)], "name string")
-    ids = {r.name: r.id for r in assign_ids(new, target, "id", [F.col("name")]).collect()}
+    ids = {r.name: r.id for r in number_new_ids(new, [F.col("name")], "id", target.select(F.max("id")).scalar()).collect()}
     assert ids == {"p": 42, "q": 43}
     a = spark.createDataFrame([(1,), (1,), (2,), (None,)], "customer_id int")
     left, preview = purge_subject({"a": a}, "customer_id", 1)
