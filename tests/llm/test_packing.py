@@ -1,5 +1,6 @@
 """Packed sequences on made-up texts."""
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -32,3 +33,28 @@ def test_best_fit_prefers_the_fullest_sequence():
 
 def test_empty_table(spark):
     assert packed_sequences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def cheapest_packing(pieces, lengths):
+    """The least total length of sequences that hold all pieces, by trying every way to group them."""
+    if not pieces:
+        return 0
+    first, rest = pieces[0], pieces[1:]
+    return min(min(x for x in lengths if x >= first + sum(mates)) + cheapest_packing([p for i, p in enumerate(rest) if i not in chosen], lengths)
+               for size in range(len(rest) + 1) for chosen in itertools.combinations(range(len(rest)), size)
+               if first + sum(mates := [rest[i] for i in chosen]) <= max(lengths))
+
+
+def test_close_to_the_best_packing_of_a_few_pieces():
+    rng, lengths, ours, best = random.Random(9), (16, 40, 100), 0, 0
+    for _ in range(40):
+        pieces = sorted((rng.randint(1, 90) for _ in range(7)), reverse=True)
+        placed = best_fit(pieces, lengths=lengths)
+        used = defaultdict(int)
+        for piece, (sequence, _) in zip(pieces, placed):
+            used[sequence] += piece
+        assert all(n <= dict(placed)[s] for s, n in used.items())
+        total, least = sum(dict(placed).values()), cheapest_packing(pieces, lengths)
+        assert least <= total
+        ours, best = ours + total, best + least
+    assert ours <= 1.1 * best

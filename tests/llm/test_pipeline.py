@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -56,3 +58,12 @@ def test_passage_of_over_fifty_short_words_is_cut(spark, scratch):
     docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
     left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
     assert left == dict(enumerate(["one  two", "three\n\nfour", *texts[2:6], ""]))
+
+
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
+def test_stages_take_empty_tables_and_more_columns(spark, scratch, name, stage):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([], schema + ", size int, spans string, place long")
+    left = stage(spark, docs, scratch)
+    assert left.count() == 0 and (name == "packing" or left.columns == docs.columns)
