@@ -23,6 +23,8 @@ from marquee.operators.relational import number_rows
 
 BLOCK, LEAF, DIMENSIONS = 2048, 256, 4
 PAIRS_PER_TASK = 16
+#: A block of long vectors has fewer of them, so that it takes 2 MB at most.
+BLOCK_NUMBERS = 1 << 18
 
 
 def principal_axes(vectors: DataFrame, length: int, count: int) -> np.ndarray:
@@ -33,13 +35,20 @@ def principal_axes(vectors: DataFrame, length: int, count: int) -> np.ndarray:
         for batch in batches:
             rows = np.c_[unit(matrix(batch.column("vector"), length)), np.ones(len(batch))]
             total += rows.T @ rows
-        row, column = np.indices(total.shape).reshape(2, -1)
-        yield pa.record_batch({"row": row, "column": column, "product": total.ravel()})
+        yield pa.record_batch({"total": pa.array([total.tobytes()], pa.binary())})
 
-    sums = vectors.select("vector").mapInArrow(products, "row long, column long, product double")
-    total = np.zeros((length + 1, length + 1))
-    for r in sums.groupBy("row", "column").agg(F.sum("product").alias("product")).collect():
-        total[r.row, r.column] = r["product"]
+    def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((length + 1) ** 2)
+        for batch in batches:
+            for part in batch.column("total"):
+                total += np.frombuffer(part.as_buffer())
+        yield pa.record_batch({"total": pa.array([total.tobytes()], pa.binary())})
+
+    # one matrix per task, added up in two steps; the driver gets a single one
+    sums = vectors.select("vector").mapInArrow(products, "total binary")
+    for tasks in (16, 1):
+        sums = sums.repartition(tasks).mapInArrow(added, "total binary")
+    total = np.frombuffer(sums.first().total).reshape(length + 1, length + 1)
     mean = total[-1, :-1] / max(total[-1, -1], 1)
     spread = total[:-1, :-1] / max(total[-1, -1], 1) - np.outer(mean, mean)
     return np.linalg.eigh(spread)[1][:, ::-1][:, :count]
@@ -87,10 +96,12 @@ def _links(axes: np.ndarray, length: int, similarity: float, reach: float):
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                a, b = (np.frombuffer(row[c]).reshape(-1, length) for c in ("vectors", "other_vectors"))
-                nodes, copies = (([np.frombuffer(row[p + c], np.int64) for p in ("", "other_")]) for c in ("nodes", "copies"))
-                same = row["block"] == row["other_block"]
+            for i in range(len(batch)):
+                # the numbers are read where they lie in the batch
+                held = lambda column, kind: np.frombuffer(batch.column(column)[i].as_buffer(), kind)
+                a, b = (held(c, np.float64).reshape(-1, length) for c in ("vectors", "other_vectors"))
+                nodes, copies = ([held(p + c, np.int64) for p in ("", "other_")] for c in ("nodes", "copies"))
+                same = batch.column("block")[i] == batch.column("other_block")[i]
                 for left, right in join_intervals(a, a if same else b, axes, reach):
                     linked = a[left] @ b[right].T >= similarity
                     twice = same and left == right
@@ -141,7 +152,8 @@ def near_equal_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str
                          "nodes": [np.asarray(block["node"]).tobytes()], "copies": [np.asarray(block["copies"]).tobytes()],
                          "vectors": [points.tobytes()]})
 
-    blocks = staged(ordered.withColumn("block", F.floor(F.col("place") / BLOCK)).select("block", "place", "node", "copies", "vector")
+    size = min(BLOCK, max(1, BLOCK_NUMBERS // length))
+    blocks = staged(ordered.withColumn("block", F.floor(F.col("place") / size)).select("block", "place", "node", "copies", "vector")
                     .groupBy("block").applyInArrow(packed, "block long, low array<double>, high array<double>, nodes binary, "
                                                            "copies binary, vectors binary"), "vector-blocks")
     found = staged(_near_blocks(blocks, reach).mapInArrow(

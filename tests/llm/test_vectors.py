@@ -86,3 +86,12 @@ def test_hadamard():
     for _ in range(3):
         matrix = np.block([[matrix, matrix], [matrix, -matrix]])
     assert (hadamard(np.eye(8)) == matrix).all()
+
+
+def test_long_vectors_are_linked_in_smaller_blocks(spark):
+    rng = np.random.default_rng(12)
+    points = rng.normal(size=(700, 1024))
+    points[1::2] = points[::2] + 0.1 * rng.normal(size=(350, 1024))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_equal_vectors(rows).collect()}
+    assert got == {i: (1, i // 2 * 2) for i in range(700)}
