@@ -4,12 +4,14 @@ Vectors are sorted by the grid cells they occupy along the leading principal dim
 two linked vectors can lie apart. The sorted sequence is cut into blocks. Blocks whose bounding boxes lie farther
 apart than that are never paired. A pair of blocks is joined recursively: intervals of the sequence are halved,
 distant halves are skipped, and what is left is compared by matrix products in double precision.
+A few consecutive blocks at a time are held by every task while the later blocks stream past them, so vectors are
+never shuffled in pairs: in an evenly spread set nearly all pairs of blocks are near, and only the time grows with them.
 Equal vectors are one row with a count, so a vector that is repeated a million times is compared once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,11 @@ from marquee.llm.staging import staged
 from marquee.llm.vectors import matrix, unit, usable_vectors
 from marquee.operators.components import linked_components
 from marquee.operators.relational import number_rows
+from marquee.session import run_folder
 
 BLOCK, LEAF, DIMENSIONS = 2048, 256, 4
-PAIRS_PER_TASK = 16
+#: So many consecutive blocks (32 MB at most) are broadcast at once.
+HELD = 16
 #: A block of long vectors has fewer of them, so that it takes 2 MB at most.
 BLOCK_NUMBERS = 1 << 18
 
@@ -155,9 +159,9 @@ def near_equal_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str
     size = min(BLOCK, max(1, BLOCK_NUMBERS // length))
     blocks = staged(ordered.withColumn("block", F.floor(F.col("place") / size)).select("block", "place", "node", "copies", "vector")
                     .groupBy("block").applyInArrow(packed, "block long, low array<double>, high array<double>, nodes binary, "
-                                                           "copies binary, vectors binary"), "vector-blocks")
-    found = staged(_near_blocks(blocks, reach).mapInArrow(
-        _links(axes, length, similarity, reach), "node long, links long, root long"), "vector-links")
+                                                           "copies binary, vectors binary")
+                    .withColumn("held", F.floor(F.col("block") / HELD)), "vector-blocks", "held")
+    found = _all_links(blocks, _links(axes, length, similarity, reach), reach)
 
     groups = linked_components(found, "node", "root")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -171,18 +175,28 @@ def near_equal_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str
     return result.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.col("component_id").isNull()))
 
 
-def _near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
-    """Pairs of blocks whose boxes come within ``reach``, each once, with their contents."""
-    edge = lambda side, by: F.floor((F.col(side)[0] + F.lit(by * reach / 2)) / reach)
-    boxes = blocks.select("block", "low", "high", edge("low", -1).alias("from"), edge("high", 1).alias("to"))
-    boxes = boxes.withColumn("cell", F.explode(F.sequence("from", "to")))
-    others = boxes.toDF("other_block", "other_low", "other_high", "other_from", "other_to", "cell")
+def _all_links(blocks: DataFrame, links: Callable, reach: float) -> DataFrame:
+    """What ``links`` finds in all pairs of blocks whose boxes come within ``reach``, each pair once.
+
+    One run of ``HELD`` blocks after another is broadcast and joined with the near blocks from there on, which are read
+    where they were written.
+    """
+    spark, schema = blocks.sparkSession, "node long, links long, root long"
+    edge = lambda side, pick: F.array(*[pick(F.get(side, F.lit(i))) for i in range(DIMENSIONS)])
+    # one row per run of blocks: its number and its box
+    runs = blocks.groupBy("held").agg(edge("low", F.min).alias("low"), edge("high", F.max).alias("high")).orderBy("held").collect()
+    lows, highs = (np.array([r[side] for r in runs], np.float64).reshape(len(runs), DIMENSIONS) for side in ("low", "high"))
     gaps = F.zip_with(F.zip_with("low", "other_high", lambda a, b: a - b), F.zip_with("other_low", "high", lambda a, b: a - b),
                       lambda a, b: F.greatest(a, b, F.lit(0.0)))
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    pairs = staged(boxes.join(others, "cell").where(
-        (F.col("block") <= F.col("other_block")) & (F.col("cell") == F.greatest("from", "other_from")) & (distance <= reach * reach)
-    ).select("block", "other_block"), "near-blocks")
-    contents = blocks.select("block", "nodes", "copies", "vectors")
-    other = contents.toDF("other_block", "other_nodes", "other_copies", "other_vectors")
-    return pairs.join(contents, "block").join(other, "other_block").repartition(pairs.count() // PAIRS_PER_TASK + 1)
+    folder = run_folder(spark, "vector-links")
+    spark.createDataFrame([], schema).write.parquet(folder)
+    for i, run in enumerate(runs):
+        apart = np.nan_to_num(np.maximum(0, np.maximum(lows[i:] - highs[i], lows[i] - highs[i:])))
+        near = [r.held for r, gap in zip(runs[i:], (apart ** 2).sum(axis=1)) if gap <= reach * reach]
+        held = blocks.where(F.col("held") == run.held).drop("held")
+        held = held.toDF(*[f"other_{c}" for c in held.columns])
+        (blocks.where(F.col("held").isin(near)).join(F.broadcast(held), (F.col("block") >= F.col("other_block")) & (distance <= reach * reach))
+         .select("block", "nodes", "copies", "vectors", "other_block", "other_nodes", "other_copies", "other_vectors")
+         .mapInArrow(links, schema).write.mode("append").parquet(folder))
+    return spark.read.schema(schema).parquet(folder)

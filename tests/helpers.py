@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import glob
+import os
+import tempfile
 
 
 def norm(v):
@@ -21,3 +24,8 @@ def norm(v):
 def bag(rows) -> list[str]:
     """Order-insensitive multiset of rows."""
     return sorted(repr(tuple(norm(x) for x in r)) for r in rows)
+
+
+def shuffled_bytes() -> int:
+    """Size of the shuffle files that local sessions hold now."""
+    return sum(os.path.getsize(f) for f in glob.glob(f"{tempfile.gettempdir()}/blockmgr-*/*/shuffle_*.data"))

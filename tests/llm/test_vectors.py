@@ -8,6 +8,8 @@ from marquee.llm.embedding_dedup import near_equal_vectors
 from marquee.llm.vector_search import hadamard, nearest_neighbours
 from pyspark.sql import functions as F
 
+from helpers import shuffled_bytes
+
 ODD = [None, [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] + [0.0] * 15, [1.0] * 3, []]
 SCHEMA = "vec_id long, embedding array<float>, node int"
 
@@ -95,3 +97,14 @@ def test_long_vectors_are_linked_in_smaller_blocks(spark):
     rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_equal_vectors(rows).collect()}
     assert got == {i: (1, i // 2 * 2) for i in range(700)}
+
+
+def test_evenly_spread_vectors_are_not_shuffled_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
+    points = np.random.default_rng(3).normal(size=(3000, 64))
+    points[1::2] = points[::2] * 3 + 0.01
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    before = shuffled_bytes()
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_equal_vectors(rows).collect()}
+    assert got == {i: (1, i // 2 * 2) for i in range(3000)}
+    assert 0 < shuffled_bytes() - before < 10 * points.nbytes
