@@ -5,8 +5,8 @@ read with a file stream; each micro-batch, in ``foreachBatch``:
 
 1. keeps each sale's first arrival within the batch (``min_by`` on ``received_at``), and
    drops sales already seen in earlier batches. Seen sale ids are logged per batch with
-   their received day; the lookup reads only ids from the resend window (older files are
-   skipped by their Parquet statistics) as a semi join against the batch's own ids,
+   their received day; the lookup reads only ids in the batch's range and from the resend window
+   (other files are skipped by their Parquet statistics) as a semi join against the batch's own ids,
    broadcast by adaptive execution when the batch is small enough;
 2. applies the batch load's rules, canonical names and recomputed total (joins with the
    small station, staff and fuel-name tables);
@@ -49,6 +49,8 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("revenue", T.DecimalType(18, 2)),
 ])
 
+SALES_PER_FILE = 250_000
+
 
 def hourly_partials(sales: DataFrame) -> DataFrame:
     return (sales.groupBy("station_id", F.date_trunc("hour", "sale_timestamp").alias("hour"))
@@ -73,22 +75,24 @@ def run_fuel_sales_stream(spark: SparkSession, landing: str, stations: DataFrame
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         firsts = first_arrivals(batch).persist()
-        oldest = firsts.select(F.min("received_at")).first()[0]
+        oldest, least, greatest, count = firsts.select(
+            F.min("received_at"), F.min("sale_id"), F.max("sale_id"), F.count(F.lit(1))).first()
         if oldest is None:
             firsts.unpersist()
             return
-        seen = read_batches(spark, seen_path, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
+        seen = read_batches(spark, seen_path, SEEN_SCHEMA).where((F.col("batch_id") < batch_id) & F.col("sale_id").between(least, greatest))
         if resend_window_days is not None:
             horizon = (oldest - dt.timedelta(days=resend_window_days)).date()
             seen = seen.where(F.col("received_day") >= F.lit(horizon))
         repeats = seen.join(firsts.select("sale_id"), "sale_id", "left_semi").select("sale_id")
         new = firsts.join(repeats, "sale_id", "left_anti")
-        annotated = annotate_sales(new, stations, staff, fuel_prices).persist()
+        # by size, since every batch's files are listed and opened again by all later ones
+        annotated = annotate_sales(new.repartition(count // SALES_PER_FILE + 1), stations, staff, fuel_prices).persist()
         valid = _as_sale(annotated.where(F.size("failed") == 0))
         write_batch(valid, f"{out}/sales", batch_id)
         write_batch(annotated.where(F.size("failed") > 0).select(*REJECT_SCHEMA.names), f"{out}/rejected", batch_id)
         write_batch(hourly_partials(valid), f"{out}/hourly_partials", batch_id)
-        write_batch(new.select("sale_id", F.to_date("received_at").alias("received_day")), seen_path, batch_id)
+        write_batch(annotated.select("sale_id", F.to_date("received_at").alias("received_day")), seen_path, batch_id)
         annotated.unpersist()
         firsts.unpersist()
 

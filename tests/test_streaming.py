@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 from marquee.plans import fuel_loads
@@ -54,6 +55,14 @@ def test_fuel_stream_equals_batch_load_across_restart(spark, scratch):
     assert hourly[(1, late)] == 1 and sum(hourly.values()) == 4
 
 
+def test_a_small_batch_writes_few_files(spark, scratch):
+    feed = spark.createDataFrame([_sale(i, 1, 0, i % 50) for i in range(400)], SCHEMAS["fuel_sales"])
+    feed.write.parquet(f"{scratch}/landing")
+    run_fuel_sales_stream(spark, f"{scratch}/landing", *_dims(spark), f"{scratch}/out", f"{scratch}/ckpt")
+    assert streamed_sales(spark, f"{scratch}/out").count() == 400
+    assert all(len(glob.glob(f"{scratch}/out/{table}/*/*.parquet")) == 1 for table in ("sales", "seen"))
+
+
 def test_rental_state_and_daily_payments_streams(spark, scratch):
     d = dt.datetime(2025, 1, 1)
     rows1 = [(1, d, 100, 7, None, 1, d), (2, d, 101, 8, None, 1, d)]
