@@ -28,6 +28,16 @@ def test_each_extract_is_what_its_renter_would_get_alone(spark, sf_small, scratc
     assert written.count() + others == t.rentals.count() + t.payments.count()
 
 
+def test_listing_extracts_opens_none_of_them(spark, sf_small, scratch):
+    t = Tables(spark, sf_small)
+    few = t.renters.where("customer_id <= 5")
+    listed = write_renter_extracts(few, t.rentals, t.payments, f"{scratch}/extracts")
+    assert not [f for f in listed.inputFiles() if scratch in f]
+    found = read_extracts(spark, f"{scratch}/extracts").groupBy("customer_id").count().collect()
+    assert {r.customer_id: r["count"] for r in found} == {
+        r.customer_id: r.rental_rows + r.payment_rows for r in listed.collect() if r.rental_rows + r.payment_rows}
+
+
 def test_merging_keeps_all_rows_and_a_second_run_merges_nothing(spark, sf_small, scratch):
     t = Tables(spark, sf_small)
     first = merge_renters(spark, t, f"{scratch}/first")
