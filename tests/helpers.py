@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import decimal
 import glob
@@ -26,6 +27,11 @@ def bag(rows) -> list[str]:
     return sorted(repr(tuple(norm(x) for x in r)) for r in rows)
 
 
-def shuffled_bytes() -> int:
-    """Size of the shuffle files that local sessions hold now."""
-    return sum(os.path.getsize(f) for f in glob.glob(f"{tempfile.gettempdir()}/blockmgr-*/*/shuffle_*.data"))
+def shuffled_bytes(since: float) -> int:
+    """Size of the shuffle files that local sessions wrote since that time; older ones may vanish meanwhile."""
+    total = 0
+    for file in glob.glob(f"{tempfile.gettempdir()}/blockmgr-*/*/shuffle_*.data"):
+        with contextlib.suppress(FileNotFoundError):
+            found = os.stat(file)
+            total += found.st_size * (found.st_mtime >= since)
+    return total

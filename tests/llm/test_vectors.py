@@ -1,5 +1,7 @@
 """Links between and searches for vectors against a comparison of all pairs; all vectors are made up."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -104,7 +106,7 @@ def test_evenly_spread_vectors_are_not_shuffled_in_pairs(spark, monkeypatch):
     points = np.random.default_rng(3).normal(size=(3000, 64))
     points[1::2] = points[::2] * 3 + 0.01
     rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
-    before = shuffled_bytes()
+    start = time.time()
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_equal_vectors(rows).collect()}
     assert got == {i: (1, i // 2 * 2) for i in range(3000)}
-    assert 0 < shuffled_bytes() - before < 10 * points.nbytes
+    assert 0 < shuffled_bytes(start) < 10 * points.nbytes
