@@ -5,6 +5,9 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -107,4 +110,6 @@ def canonical_choice(c: str | Column, names: list[str]) -> Column:
 def failed_rules(checks: list[tuple[str, Column]]) -> Column:
     """Array of the names whose condition is true, in the given order (never NULL)."""
     tagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return F.filter(tagged, lambda x: x.isNotNull())
+    # most rows break nothing, and asking that first is much cheaper than filtering an array
+    broken = reduce(or_, [F.coalesce(cond, F.lit(False)) for _, cond in checks])
+    return F.when(broken, F.filter(tagged, lambda x: x.isNotNull())).otherwise(F.array().cast("array<string>"))

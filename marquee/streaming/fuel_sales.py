@@ -6,8 +6,8 @@ read with a file stream; each micro-batch, in ``foreachBatch``:
 1. keeps each sale's first arrival within the batch (``min_by`` on ``received_at``), and
    drops sales already seen in earlier batches. Seen sale ids are logged per batch with
    their received day; the lookup reads only ids in the batch's range and from the resend window
-   (other files are skipped by their Parquet statistics) as a semi join against the batch's own ids,
-   broadcast by adaptive execution when the batch is small enough;
+   (other files are skipped by their Parquet statistics). Both need ids alone, so only the rows of
+   sales that come again in the batch are shuffled, unless there are very many of them;
 2. applies the batch load's rules, canonical names and recomputed total (joins with the
    small station, staff and fuel-name tables);
 3. appends valid sales, quarantined sales (with their rules) and the batch's per-station,
@@ -50,6 +50,24 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 SALES_PER_FILE = 250_000
+#: Up to this many resent sales are looked up in every task; with more, the batch is shuffled.
+BROADCAST_IDS = 2_000_000
+
+
+def resent_ids(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """(sale_id, seen_before) of the batch's sales that were seen in earlier batches or come more than once in this one."""
+    before = seen.join(batch.select("sale_id"), "sale_id", "left_semi").select("sale_id", F.lit(True).alias("seen_before"))
+    again = (batch.where(F.col("sale_id").isNotNull()).groupBy("sale_id").count().where("count > 1")
+             .select("sale_id", F.lit(False).alias("seen_before")))
+    return before.unionByName(again).groupBy("sale_id").agg(F.max("seen_before").alias("seen_before"))
+
+
+def split_arrivals(batch: DataFrame, resent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of sales that come once, rows of those that come more than once), both without sales seen in earlier batches."""
+    marked = batch.join(resent, "sale_id", "left")
+    once = marked.where(F.col("sale_id").isNotNull() & F.col("seen_before").isNull())
+    several = marked.where(F.col("sale_id").isNull() | ~F.col("seen_before"))
+    return once.select(*batch.columns), several.select(*batch.columns)
 
 
 def hourly_partials(sales: DataFrame) -> DataFrame:
@@ -74,27 +92,28 @@ def run_fuel_sales_stream(spark: SparkSession, landing: str, stations: DataFrame
     seen_path = f"{out}/seen"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_arrivals(batch).persist()
-        oldest, least, greatest, count = firsts.select(
+        oldest, least, greatest, count = batch.select(
             F.min("received_at"), F.min("sale_id"), F.max("sale_id"), F.count(F.lit(1))).first()
         if oldest is None:
-            firsts.unpersist()
             return
         seen = read_batches(spark, seen_path, SEEN_SCHEMA).where((F.col("batch_id") < batch_id) & F.col("sale_id").between(least, greatest))
         if resend_window_days is not None:
             horizon = (oldest - dt.timedelta(days=resend_window_days)).date()
             seen = seen.where(F.col("received_day") >= F.lit(horizon))
-        repeats = seen.join(firsts.select("sale_id"), "sale_id", "left_semi").select("sale_id")
-        new = firsts.join(repeats, "sale_id", "left_anti")
+        resent = resent_ids(batch, seen).persist()
+        resent_count = resent.count()
+        once, several = split_arrivals(batch, F.broadcast(resent) if resent_count <= BROADCAST_IDS else resent)
         # by size, since every batch's files are listed and opened again by all later ones
-        annotated = annotate_sales(new.repartition(count // SALES_PER_FILE + 1), stations, staff, fuel_prices).persist()
+        new = once.coalesce(count // SALES_PER_FILE + 1).unionByName(
+            first_arrivals(several).coalesce(resent_count // SALES_PER_FILE + 1))
+        annotated = annotate_sales(new, stations, staff, fuel_prices).persist()
         valid = _as_sale(annotated.where(F.size("failed") == 0))
         write_batch(valid, f"{out}/sales", batch_id)
         write_batch(annotated.where(F.size("failed") > 0).select(*REJECT_SCHEMA.names), f"{out}/rejected", batch_id)
         write_batch(hourly_partials(valid), f"{out}/hourly_partials", batch_id)
         write_batch(annotated.select("sale_id", F.to_date("received_at").alias("received_day")), seen_path, batch_id)
         annotated.unpersist()
-        firsts.unpersist()
+        resent.unpersist()
 
     run_available(feed.writeStream.foreachBatch(sink), checkpoint)
 

@@ -6,8 +6,11 @@ import datetime as dt
 import glob
 from decimal import Decimal
 
+import pytest
+
 from marquee.plans import fuel_loads
 from marquee.sources.tables import SCHEMAS
+from marquee.streaming import fuel_sales
 from marquee.streaming.fuel_sales import hourly_totals, run_fuel_sales_stream, streamed_rejects, streamed_sales
 from marquee.streaming.rental_feeds import (daily_payments, open_rentals, run_payment_stream,
                                             run_rental_state_stream)
@@ -63,6 +66,35 @@ def test_a_small_batch_writes_few_files(spark, scratch):
     assert all(len(glob.glob(f"{scratch}/out/{table}/*/*.parquet")) == 1 for table in ("sales", "seen"))
 
 
+@pytest.mark.parametrize("broadcast_ids", [2_000_000, 0])
+def test_resends_within_and_across_batches(spark, scratch, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(fuel_sales, "BROADCAST_IDS", broadcast_ids)
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    batches = [[_sale(1, 1, 0, 1), _sale(2, 1, 0, 3, qty="3.000"), _sale(2, 1, 0, 2, qty="2.000")],
+               [_sale(1, 2, 0, 5), _sale(1, 2, 0, 6), _sale(2, 2, 0, 6), _sale(3, 1, 0, 8, qty="8.000"), _sale(3, 1, 0, 7), _sale(4, 1, 0, 9)]]
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMAS["fuel_sales"]).write.mode("append").parquet(landing)
+        run_fuel_sales_stream(spark, landing, *_dims(spark), out, ckpt)
+    kept = sorted((r.sale_id, r.station_id, int(r.quantity_l)) for r in streamed_sales(spark, out).collect())
+    assert kept == [(1, 1, 10), (2, 1, 2), (3, 1, 10), (4, 1, 10)]
+
+
+def test_sales_that_come_once_are_not_shuffled(spark, scratch, monkeypatch):
+    plans = []
+    annotate = fuel_sales.annotate_sales
+
+    def noted(sales, *dims):
+        plans.append(sales._jdf.queryExecution().executedPlan().toString())
+        return annotate(sales, *dims)
+
+    monkeypatch.setattr(fuel_sales, "annotate_sales", noted)
+    spark.createDataFrame([_sale(i % 90, 1, 0, i) for i in range(100)], SCHEMAS["fuel_sales"]).write.parquet(f"{scratch}/landing")
+    run_fuel_sales_stream(spark, f"{scratch}/landing", *_dims(spark), f"{scratch}/out", f"{scratch}/ckpt")
+    assert streamed_sales(spark, f"{scratch}/out").count() == 90
+    above_first_scan = plans[0].split("Scan")[0]
+    assert "Union" in above_first_scan and "Exchange" not in above_first_scan, plans[0]
+
+
 def test_rental_state_and_daily_payments_streams(spark, scratch):
     d = dt.datetime(2025, 1, 1)
     rows1 = [(1, d, 100, 7, None, 1, d), (2, d, 101, 8, None, 1, d)]
