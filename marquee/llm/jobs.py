@@ -24,9 +24,12 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def suffix_dedup_job(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of each document without passages of 400 bytes or more that stand elsewhere too."""
-    return remove_repeats(_read(spark, root, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
+    """What is left of each document without passages of 400 bytes or more that stand elsewhere too.
+
+    Shorter passages of over fifty words stay; ``n_repeated`` counts their bytes with the removed ones.
+    """
+    return remove_repeats(_read(spark, root, "documents"), min_words=51, keep_short=True).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "n_repeated")
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

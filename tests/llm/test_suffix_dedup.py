@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from marquee.llm.jobs import suffix_dedup_job
 from marquee.llm.suffix_dedup import SuffixLevels, remove_repeats
 
 
@@ -51,6 +53,43 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert got == [(0, 0, "short"), (1, len(text), ""), (1, len(text), "")]
 
 
+def in_repeated_stretches(texts, words, size):
+    """Per text, how many bytes stand in repeated strings of ``size`` bytes or repeated stretches of ``words`` words."""
+    raw = [(t or "").encode() for t in texts]
+    places = [[(i, i + size) for i in range(len(r) - size + 1)] for r in raw]
+    for r, found in zip(raw, places):
+        bounds = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", r)]
+        found += [(a, b) for (a, _), (_, b) in zip(bounds, bounds[words - 1:])]
+    seen = Counter(r[a:b] for r, found in zip(raw, places) for a, b in set(found))
+    return [len({i for a, b in found if seen[r[a:b]] > 1 for i in range(a, b)}) for r, found in zip(raw, places)]
+
+
+@pytest.mark.parametrize("words,size", [(3, 40), (8, 60), (9, 45)])
+def test_short_passages_are_counted_and_may_stay(spark, words, size):
+    rng = random.Random(words)
+    write = lambda count: " ".join(rng.choice(["a", "bé", "the", "fox", "jumps\n", "over"]) for _ in range(count))
+    passages = [write(words + extra) for extra in (0, 0, 1, 2, 5, 30)]
+    texts = ["  ".join(rng.choice([write(rng.randint(1, 9)), rng.choice(passages)]) for _ in range(rng.randint(0, 5)))
+             for _ in range(50)] + [None, "", " ", passages[0], write(words - 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    long, both = expected(texts, size), in_repeated_stretches(texts, words, size)
+    stay = {r.doc_id: r for r in remove_repeats(docs, min_bytes=size, min_words=words, keep_short=True).collect()}
+    go = {r.doc_id: r for r in remove_repeats(docs, min_bytes=size, min_words=words).collect()}
+    assert sum(both) > sum(x[1] for x in long)
+    for i in range(len(texts)):
+        assert (stay[i].n_bytes, stay[i].n_removed, stay[i].n_spans, stay[i].kept_sha256, stay[i].text) == long[i]
+        assert stay[i].n_repeated == go[i].n_repeated == go[i].n_removed == both[i]
+
+
+def test_documents_query_tells_passages_of_over_fifty_words(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(51))
+    texts = [f"one {passage} two", f"{passage} three", " ".join(f"x{i}" for i in range(200)), None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_removed, r.n_repeated) for r in suffix_dedup_job(spark, str(tmp_path)).collect()}
+    assert got == {0: (0, len(passage)), 1: (0, len(passage)), 2: (0, 0), 3: (0, 0)}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
